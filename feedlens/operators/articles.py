@@ -12,16 +12,20 @@ ARTICLE_COLUMNS = [
 ]
 
 
-def latest_per_link(entries: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def latest_per_link(
+    entries: DataFrame, carry: list[str] | None = None, by: list[str] | None = None
+) -> DataFrame:
     """Keep one entry per distinct link (exact text; all NULL links form one group).
 
     The kept copy has the latest ``load_timestamp``; ties go to the larger integer ``id``, then
     the larger title, summary_html, published_at and source, NULL losing. This is a ``max`` over
     a struct whose field order is the ranking, so each task pre-aggregates its rows before the
     shuffle on ``link`` and a link with many copies never lands whole in one task.
-    ``carry`` names extra columns to keep from the kept copy.
+    ``carry`` names extra columns to keep from the kept copy; ``by`` adds grouping columns
+    (such as a batch day) next to ``link``, and they are kept in the output.
     """
     carry = carry or []
+    by = by or []
     ranked = F.struct(
         F.col("load_timestamp").alias("k_load"),
         F.col("id").try_cast("bigint").alias("k_id"),
@@ -32,8 +36,9 @@ def latest_per_link(entries: DataFrame, carry: list[str] | None = None) -> DataF
         F.col("id").alias("k_id_text"),
         *[F.col(c).alias(f"c_{c}") for c in carry],
     )
-    kept = entries.groupBy("link").agg(F.max(ranked).alias("k"))
+    kept = entries.groupBy("link", *by).agg(F.max(ranked).alias("k"))
     return kept.select(
+        *by,
         F.col("k.k_id_text").alias("id"),
         "link",
         F.col("k.k_published").alias("published_at"),
@@ -45,11 +50,15 @@ def latest_per_link(entries: DataFrame, carry: list[str] | None = None) -> DataF
     )
 
 
-def clean_articles(entries: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def clean_articles(
+    entries: DataFrame, carry: list[str] | None = None, by: list[str] | None = None
+) -> DataFrame:
     """Articles: the kept copy of each link, an MD5 link key and the summary without tags."""
     carry = carry or []
-    kept = latest_per_link(entries, carry)
+    by = by or []
+    kept = latest_per_link(entries, carry, by)
     return kept.select(
+        *by,
         "id",
         md5_hex(F.col("link")).alias("clean_id"),
         "link",

@@ -101,12 +101,16 @@ def dim_date(articles: DataFrame) -> DataFrame:
     return calendar_rows(days)
 
 
-def article_events(articles: DataFrame, sources: DataFrame, dates: DataFrame) -> DataFrame:
+def article_events(
+    articles: DataFrame, sources: DataFrame, dates: DataFrame, carry: list[str] | None = None
+) -> DataFrame:
     """The event fact: one row per article with its key, dimension keys and word counts.
 
     Dimension keys are looked up by left joins, so a name or day without a dimension row gets
-    NULL. Both dimensions are broadcast after a row-count check.
+    NULL. Both dimensions are broadcast after a row-count check. ``carry`` keeps extra article
+    columns at the end.
     """
+    carry = carry or []
     s = small_side(sources.select(F.col("source_name").alias("_sname"), "source_id"))
     d = small_side(dates.select(F.col("full_date").alias("_day"), "date_key"))
     joined = (
@@ -124,6 +128,7 @@ def article_events(articles: DataFrame, sources: DataFrame, dates: DataFrame) ->
         "load_timestamp",
         whitespace_word_count(F.col("title")).alias("title_word_count"),
         whitespace_word_count(F.col("summary")).alias("summary_word_count"),
+        *carry,
     )
 
 
