@@ -56,7 +56,18 @@ def clean_articles(
     """Articles: the kept copy of each link, an MD5 link key and the summary without tags."""
     carry = carry or []
     by = by or []
-    kept = latest_per_link(entries, carry, by)
+    return clean_kept(latest_per_link(entries, carry, by), by, carry)
+
+
+def clean_kept(
+    kept: DataFrame, by: list[str] | None = None, carry: list[str] | None = None
+) -> DataFrame:
+    """Article columns of kept entry copies: MD5 link key and tag-free summary.
+
+    ``by`` columns come first and ``carry`` columns last, as ``latest_per_link`` keeps them.
+    """
+    by = by or []
+    carry = carry or []
     return kept.select(
         *by,
         "id",

@@ -33,8 +33,10 @@ def append_above(target: DataFrame, rows: DataFrame, column: str, floor: str) ->
 
 
 def upsert(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Rows of ``updates`` replace stored rows with the same key; other stored rows stay."""
-    kept = target.join(updates.select(key), key, "left_anti")
+    """Rows of ``updates`` replace stored rows with the same key (NULL matching NULL);
+    other stored rows stay."""
+    keys = updates.select(F.col(key).alias("_upd_key"))
+    kept = target.join(keys, target[key].eqNullSafe(keys["_upd_key"]), "left_anti")
     return kept.unionByName(updates.select(*target.columns))
 
 

@@ -53,7 +53,6 @@ def dim_source(
     ``domain`` is the smallest lower-cased link host; ``first_seen``/``last_seen`` the least and
     greatest ``seen_at``; active means seen within 30 days of ``as_of``.
     """
-    as_of_col = F.lit(as_of).cast("timestamp")
     url = F.min(feed_url) if feed_url is not None else F.lit(None).cast("string")
     agg = (
         articles.where(F.col("source").isNotNull())
@@ -65,6 +64,23 @@ def dim_source(
             F.max(seen_at).alias("last_seen"),
         )
     )
+    return source_rows(agg, as_of)
+
+
+def merge_sources(stored: DataFrame, fresh: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Upsert of source rows that keeps history: earliest first and latest last time per name."""
+    agg = stored.unionByName(fresh).groupBy("source_name").agg(
+        F.min("domain").alias("domain"),
+        F.min("feed_url").alias("feed_url"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+    return source_rows(agg, as_of)
+
+
+def source_rows(agg: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Dimension rows from per-name aggregates (source_name, domain, feed_url, first/last seen)."""
+    as_of_col = F.lit(as_of).cast("timestamp")
     return agg.select(
         md5_hex(F.col("source_name")).alias("source_id"),
         "source_name",

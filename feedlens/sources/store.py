@@ -8,7 +8,7 @@ is still reading.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import incremental as inc
@@ -56,17 +56,27 @@ class ParquetStore:
         With ``date_col`` the table is partitioned by that column's UTC date and only the
         partitions holding updated rows are rewritten.
         """
+        part = F.to_date(F.col(date_col)) if date_col else None
+        self.upsert_by(name, updates, key, part)
+
+    def upsert_by(self, name: str, updates: DataFrame, key: str, partition: Column | None) -> None:
+        """Upsert into a table partitioned by ``partition`` (a column of the rows), rewriting
+        only the partitions that receive updated rows. A key must always map to one partition.
+        """
         stored = self.read(name)
         if stored is None:
-            self._write_partitioned(updates, date_col, name, "overwrite")
+            self._write_by(updates, partition, name, "overwrite")
             return
-        if date_col is None:
+        if partition is None:
             self.replace_from_self(name, inc.upsert(stored, updates, key))
             return
-        touched = updates.select(F.to_date(date_col).alias("_d")).distinct()
-        stored_touched = stored.join(touched, F.to_date(stored[date_col]) == touched["_d"], "left_semi")
+        stored_p = self.spark.read.parquet(self.path(name))
+        touched = updates.select(partition.alias("_p")).distinct()
+        stored_touched = stored_p.join(
+            touched, stored_p[PARTITION].eqNullSafe(touched["_p"]), "left_semi"
+        ).drop(PARTITION)
         merged = materialize(inc.upsert(stored_touched, updates, key), f"{name}-touched")
-        self._write_partitioned(merged, date_col, name, "dynamic")
+        self._write_by(merged, partition, name, "dynamic")
 
     def insert_new(self, name: str, rows: DataFrame, key: str, date_col: str | None = None) -> None:
         """Append only rows whose key is not stored yet; stored rows never change."""
@@ -85,10 +95,14 @@ class ParquetStore:
         self._write_partitioned(rows, date_col, name, "dynamic")
 
     def _write_partitioned(self, df: DataFrame, date_col: str | None, name: str, mode: str) -> None:
-        if date_col is None:
+        part = F.to_date(F.col(date_col)) if date_col else None
+        self._write_by(df, part, name, mode)
+
+    def _write_by(self, df: DataFrame, partition: Column | None, name: str, mode: str) -> None:
+        if partition is None:
             df.write.mode("overwrite" if mode == "dynamic" else mode).parquet(self.path(name))
             return
-        out = df.withColumn(PARTITION, F.to_date(F.col(date_col)))
+        out = df.withColumn(PARTITION, partition)
         writer = out.write.partitionBy(PARTITION)
         if mode == "dynamic":
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
