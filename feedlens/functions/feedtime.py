@@ -50,19 +50,25 @@ _CANONICAL = r"^\d{4}\|[^|]*\|\d{1,2}\|\d{2}\|\d{2}\|\d{2}\|\d*\|[^|]+$"
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
-class TimeParts:
-    """Calendar fields read from publish-time text; every field is NULL when unreadable.
+def time_fields(text: Column) -> Column:
+    """The eight canonical fields of readable publish-time text as an array, else NULL.
 
     The text is rewritten by one anchored replacement per notation into a canonical field
-    list and split once, so each row costs two regular-expression matches.
+    list and split once, so each row costs two regular-expression matches. Project this as its
+    own column before reading several fields from it, so it is computed once per row.
     """
+    t = F.regexp_replace(text, _EDGE_SPACE, "")
+    canon = F.regexp_replace(
+        F.regexp_replace(t, RFC822_PATTERN, _RFC822_FIELDS), ISO8601_PATTERN, _ISO8601_FIELDS
+    )
+    return F.when(canon.rlike(_CANONICAL), F.split(canon, r"\|", -1))
 
-    def __init__(self, text: Column):
-        t = F.regexp_replace(text, _EDGE_SPACE, "")
-        canon = F.regexp_replace(
-            F.regexp_replace(t, RFC822_PATTERN, _RFC822_FIELDS), ISO8601_PATTERN, _ISO8601_FIELDS
-        )
-        parts = F.when(canon.rlike(_CANONICAL), F.split(canon, r"\|", -1))
+
+class TimeParts:
+    """Calendar fields of publish-time text (or of its ``time_fields`` array); NULL when unreadable."""
+
+    def __init__(self, text: Column | None = None, fields: Column | None = None):
+        parts = time_fields(text) if fields is None else fields
         month_name = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), parts[1])
         zone_map = F.create_map(*[x for k, v in ZONE_OFFSETS.items() for x in (F.lit(k), F.lit(v))])
         zone = parts[7]
@@ -103,6 +109,16 @@ def parse_feed_time(text: Column) -> Column:
     return TimeParts(text).instant()
 
 
+def instant_of(fields: Column) -> Column:
+    """The instant of a ``time_fields`` array."""
+    return TimeParts(fields=fields).instant()
+
+
+def wall_clock_of(fields: Column) -> Column:
+    """The wall clock of a ``time_fields`` array, ignoring its zone."""
+    return TimeParts(fields=fields).wall_clock()
+
+
 def feed_wall_clock(text: Column) -> Column:
     """The publisher's wall-clock time written in the text, NULL when unreadable."""
     return TimeParts(text).wall_clock()

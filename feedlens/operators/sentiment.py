@@ -61,17 +61,13 @@ def _token_rows(df: DataFrame, key: str, text_cols: Sequence[str]) -> DataFrame:
     per_field = df.select(key, F.explode(F.array(*fields)).alias("f")).select(
         key, F.col("f.field").alias("field"), F.col("f.tokens").alias("tokens")
     )
-    with_context = F.transform(
-        "tokens",
-        lambda t, i: F.struct(
-            t.alias("tok"),
-            F.when(i >= 1, F.col("tokens")[i - 1]).alias("prev1"),
-            F.when(i >= 2, F.col("tokens")[i - 2]).alias("prev2"),
-        ),
-    )
-    return per_field.select(key, "field", F.explode(with_context).alias("t")).select(
-        key, "field", "t.tok", "t.prev1", "t.prev2"
-    )
+    t = F.col("tokens")
+    n = F.size(t)
+    none = F.lit(None).cast("string")
+    prev1 = F.slice(F.concat(F.array(none), t), 1, n)
+    prev2 = F.slice(F.concat(F.array(none, none), t), 1, n)
+    context = F.arrays_zip(t.alias("tok"), prev1.alias("prev1"), prev2.alias("prev2"))
+    return per_field.select(key, "field", F.inline(context))
 
 
 def hit_values(df: DataFrame, key: str, text_cols: Sequence[str], lexicon: DataFrame) -> DataFrame:

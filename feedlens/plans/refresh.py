@@ -36,19 +36,26 @@ STALE_CUTOFF = dt.datetime(2026, 10, 15, tzinfo=dt.timezone.utc)
 
 def audit_report(spark: SparkSession, root: str) -> DataFrame:
     """Failing-row counts of the 29 tests over the built tables."""
-    from feedlens.plans.warehouse import build_daily_sentiment, build_overall_sentiment
-
     wh = warehouse(spark, root)
-    built = {
+    # Scores feed both rollups, and every table is audited from its written copy.
+    scored = materialize(wh.sentiment, "article_sentiment")
+    daily = inc.append_above(
+        read_table(spark, root, "stored_trends"), rollups.daily_sentiment(scored), "date", inc.DATE_FLOOR
+    )
+    overall = inc.append_above(
+        read_table(spark, root, "stored_overall"),
+        rollups.overall_sentiment(scored),
+        "date_source",
+        inc.DATE_SOURCE_FLOOR,
+    )
+    tables = {
         "articles": wh.articles,
-        "dim_source": wh.dim_source,
-        "dim_date": wh.dim_date,
-        "article_events": wh.events,
-        "daily_sentiment": build_daily_sentiment(spark, root),
-        "overall_sentiment": build_overall_sentiment(spark, root),
+        "dim_source": materialize(wh.dim_source, "dim_source"),
+        "dim_date": materialize(wh.dim_date, "dim_date"),
+        "article_events": materialize(wh.events, "article_events"),
+        "daily_sentiment": materialize(daily, "daily_sentiment"),
+        "overall_sentiment": materialize(overall, "overall_sentiment"),
     }
-    # Each table is built once and audited from its written copy.
-    tables = {k: v if k == "articles" else materialize(v, k) for k, v in built.items()}
     return quality.audit_all(tables)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.feedtime import parse_feed_time
+from feedlens.functions.feedtime import instant_of, time_fields
 
 # The five fields of a feed entry, in message order.
 ENTRY_FIELDS = ["title", "summary", "link", "published", "source"]
@@ -48,11 +48,11 @@ def flatten_entries(staging: DataFrame, keep_published: bool = False) -> DataFra
         "id",
         *[entry_field(v, f).alias(f) for f in ENTRY_FIELDS],
         "load_timestamp",
-    )
+    ).withColumn("_time", time_fields(F.col("published")))
     cols = [
         F.col("id"),
         F.col("link"),
-        F.coalesce(parse_feed_time(F.col("published")), F.col("load_timestamp")).alias("published_at"),
+        F.coalesce(instant_of(F.col("_time")), F.col("load_timestamp")).alias("published_at"),
         F.col("source"),
         F.col("summary").alias("summary_html"),
         F.col("title"),
