@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.measures import LABELS, MEASURES, shares
+from feedlens.functions.measures import LABELS, shares
 from feedlens.operators import articles as art
 from feedlens.operators import incremental as inc
 from feedlens.operators import marts, quality, rollups, sentiment
@@ -180,36 +180,31 @@ def _pick(events: DataFrame, latest: bool) -> DataFrame:
     return agg.select("event_id", *[F.col(f"v.{c}").alias(c) for c in cols], "first_day")
 
 
-def _replay_events(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    configure(spark)
-    entries = flatten_entries(read_table(spark, root, "rss_staging"))
-    events = materialize(batch_events(entries), "batch-events")
-    return events, read_table(spark, root, "lexicon")
+def replay_events(staging: DataFrame) -> DataFrame:
+    """Every event the daily batches upsert, one per (link, load day), written once."""
+    return materialize(batch_events(flatten_entries(staging)), "batch-events")
 
 
-def final_events(spark: SparkSession, root: str) -> DataFrame:
+def recompute_events(staging: DataFrame) -> DataFrame:
     """Events after upserting every daily batch, each with its values from the last batch."""
-    events, _ = _replay_events(spark, root)
-    return _pick(events, latest=True).drop("first_day")
+    return _pick(replay_events(staging), latest=True).drop("first_day")
 
 
-def batched_refresh_recompute(spark: SparkSession, root: str) -> DataFrame:
+def replay_recompute(staging: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The daily table after daily batches with upserted events and recomputed days."""
-    events, lexicon = _replay_events(spark, root)
-    final = _pick(events, latest=True).drop("first_day")
+    final = recompute_events(staging)
     scored = sentiment.article_sentiment(marts.article_features(final), lexicon)
     return rollups.daily_sentiment(scored)
 
 
-def batched_refresh_append_above(spark: SparkSession, root: str) -> DataFrame:
+def replay_append_above(staging: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The daily table after daily batches with insert-only features and append-above days.
 
     A publish date d is first computed in the batch k0(d) that first stores a feature of that
     date, and is appended then only if no earlier-stored feature has a later date; its counts
     are those of the features of date d stored by batch k0(d).
     """
-    events, lexicon = _replay_events(spark, root)
-    first = _pick(events, latest=False)
+    first = _pick(replay_events(staging), latest=False)
     features = marts.article_features(first.drop("first_day")).join(
         first.select("event_id", "first_day"), "event_id"
     )
@@ -229,9 +224,24 @@ def batched_refresh_append_above(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("date", *counts, *shares())
 
 
+def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    configure(spark)
+    return read_table(spark, root, "rss_staging"), read_table(spark, root, "lexicon")
+
+
+def batched_refresh_recompute(spark: SparkSession, root: str) -> DataFrame:
+    """The daily table after one refresh per UTC load day, upserting and recomputing days."""
+    return replay_recompute(*_inputs(spark, root))
+
+
+def batched_refresh_append_above(spark: SparkSession, root: str) -> DataFrame:
+    """The daily table after one refresh per UTC load day, insert-only and append-above."""
+    return replay_append_above(*_inputs(spark, root))
+
+
 def duplicate_event_keys(spark: SparkSession, root: str) -> DataFrame:
     """Links holding more than one event after the batched refresh (fallback times differed)."""
-    final = final_events(spark, root)
+    final = recompute_events(_inputs(spark, root)[0])
     agg = final.groupBy("link").agg(
         F.count_distinct("event_id").cast("bigint").alias("events"),
         F.min("published_at").alias("first_published_at"),
