@@ -32,10 +32,12 @@ def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def first_seen_links(spark: SparkSession, source: str, sink: Sink, horizon: str | None = None) -> DataFrame:
+def first_seen_links(
+    spark: SparkSession, source: str, sink: Sink, horizon: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Decoded queue messages, each link passed once; returns the sink's rows."""
     configure(spark)
-    stream = queue.decode(table_stream(spark, source), keep=["msg_offset", "enqueued_at"])
+    stream = queue.decode(table_stream(spark, source, max_files), keep=["msg_offset", "enqueued_at"])
     if horizon:
         kept = first_seen_within(stream, "link", "enqueued_at", horizon)
     else:
@@ -56,13 +58,15 @@ def stream_first_seen_horizon(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def land(spark: SparkSession, source: str, sink: Sink, quarantine: Sink) -> DataFrame:
+def land(
+    spark: SparkSession, source: str, sink: Sink, quarantine: Sink, max_files: int | None = None
+) -> DataFrame:
     """Decode queue messages and land them as JSON, one folder per UTC day, 100 per file.
 
     Undecodable bodies go to the quarantine sink. Returns the landed records read back.
     """
     configure(spark)
-    stream = table_stream(spark, source)
+    stream = table_stream(spark, source, max_files)
     decoded = queue.decode(stream, keep=["enqueued_at"]).select(
         "msg_id", *ENTRY_FIELDS, F.date_format("enqueued_at", "yyyy-MM-dd").alias("ingest_date")
     )
@@ -83,10 +87,12 @@ def land_messages(spark: SparkSession, root: str) -> DataFrame:
     return landed.select("ingest_date", "msg_id", *ENTRY_FIELDS)
 
 
-def load_landing_stream(spark: SparkSession, source: str, sink: Sink, rejects: Sink) -> DataFrame:
+def load_landing_stream(
+    spark: SparkSession, source: str, sink: Sink, rejects: Sink, max_files: int | None = None
+) -> DataFrame:
     """Load each new landing file into staging exactly once; invalid files go to rejects."""
     configure(spark)
-    files = first_seen(table_stream(spark, source), "file_name")
+    files = first_seen(table_stream(spark, source, max_files), "file_name")
     staged = run_to_files(landing.load(files), sink)
     rejected = run_to_files(landing.rejects(files), rejects)
     drain(staged, rejected)
@@ -101,7 +107,8 @@ def stream_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_feeds(
-    spark: SparkSession, source: str, seen_path: str, sink: Sink, rejects: Sink
+    spark: SparkSession, source: str, seen_path: str, sink: Sink, rejects: Sink,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Parse fetched feeds, drop links seen before or already landed, land new entries.
 
@@ -109,7 +116,7 @@ def ingest_feeds(
     first-seen state lives in the checkpoint. Broken documents go to the rejects sink.
     """
     configure(spark)
-    parsed = feeds.parse_documents(table_stream(spark, source))
+    parsed = feeds.parse_documents(table_stream(spark, source, max_files))
     seen = spark.read.parquet(seen_path).select(F.col("link").alias("_seen"))
     entries = feeds.entries(parsed)
     fresh = entries.join(seen, entries["link"].eqNullSafe(seen["_seen"]), "left_anti")
