@@ -12,8 +12,11 @@ def configure(spark: SparkSession) -> SparkSession:
     """Pin the session settings every job relies on.
 
     All day, hour and key text is rendered in UTC, so the session time zone is fixed to UTC.
+    JSON objects with a repeated key are valid JSON, so Variant parsing keeps the last value
+    instead of rejecting the document.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
