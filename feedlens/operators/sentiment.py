@@ -143,3 +143,12 @@ def article_sentiment(features: DataFrame, lexicon: DataFrame, key: str = "event
     """Score and label title and summary of every article, keeping all feature columns."""
     features = require_columns(features, ["title", "summary"])
     return lexicon_polarity(features, key, ["title", "summary"], lexicon)
+
+
+def title_sentiment(features: DataFrame, lexicon: DataFrame, key: str = "event_id") -> DataFrame:
+    """Score and label only the titles: the input of every title-label report.
+
+    Summaries hold most of the tokens, so reports that never read a summary label skip them.
+    """
+    features = require_columns(features, ["title"])
+    return lexicon_polarity(features, key, ["title"], lexicon)

@@ -193,7 +193,7 @@ def recompute_events(staging: DataFrame) -> DataFrame:
 def replay_recompute(staging: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The daily table after daily batches with upserted events and recomputed days."""
     final = recompute_events(staging)
-    scored = sentiment.article_sentiment(marts.article_features(final), lexicon)
+    scored = sentiment.title_sentiment(marts.article_features(final), lexicon)
     return rollups.daily_sentiment(scored)
 
 
@@ -208,7 +208,7 @@ def replay_append_above(staging: DataFrame, lexicon: DataFrame) -> DataFrame:
     features = marts.article_features(first.drop("first_day")).join(
         first.select("event_id", "first_day"), "event_id"
     )
-    scored = sentiment.article_sentiment(features, lexicon)
+    scored = sentiment.title_sentiment(features, lexicon)
     per_batch = rollups.label_rollup(
         scored, [rollups.publish_date().alias("date"), F.col("first_day")], F.col("title_sentiment_label")
     )

@@ -82,13 +82,20 @@ class Warehouse:
             raise ValueError("a lexicon is required for scoring")
         return sentiment.article_sentiment(self.features, self.lexicon)
 
+    @cached_property
+    def title_sentiment(self) -> DataFrame:
+        """Features with title scores and labels only, for the title-label reports."""
+        if self.lexicon is None:
+            raise ValueError("a lexicon is required for scoring")
+        return sentiment.title_sentiment(self.features, self.lexicon)
+
     @cached_property
     def daily(self) -> DataFrame:
-        return rollups.daily_sentiment(self.sentiment)
+        return rollups.daily_sentiment(self.title_sentiment)
 
     @cached_property
     def source_daily(self) -> DataFrame:
-        return rollups.source_sentiment(self.sentiment)
+        return rollups.source_sentiment(self.title_sentiment)
 
     @cached_property
     def overall_daily(self) -> DataFrame:
@@ -211,7 +218,7 @@ def rollup_marks(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_publish_profile(spark: SparkSession, root: str) -> DataFrame:
     """Title-label counts and shares per UTC publish hour."""
-    return rollups.hourly_profile(warehouse(spark, root).sentiment)
+    return rollups.hourly_profile(warehouse(spark, root).title_sentiment)
 
 
 def weekday_sentiment(spark: SparkSession, root: str) -> DataFrame:
@@ -254,7 +261,7 @@ def publisher_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Title-label counts and shares per publisher-local calendar day."""
     wh = warehouse(spark, root)
     cal = _publisher_events(wh).select("event_id", F.to_date("published_local").alias("date"))
-    scored = wh.sentiment.join(cal, "event_id")
+    scored = wh.title_sentiment.join(cal, "event_id")
     return rollups.label_rollup(scored, [F.col("date")], F.col("title_sentiment_label"))
 
 

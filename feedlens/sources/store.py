@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import incremental as inc
-from feedlens.session import materialize
+from feedlens.session import Scratch
 
 PARTITION = "pdate"
 
@@ -48,7 +48,8 @@ class ParquetStore:
 
     def replace_from_self(self, name: str, df: DataFrame) -> None:
         """Replace a table with content computed from itself, via a scratch copy."""
-        self.replace(name, materialize(df, f"{name}-next"))
+        with Scratch(self.spark) as scratch:
+            self.replace(name, scratch.materialize(df, f"{name}-next"))
 
     def upsert(self, name: str, updates: DataFrame, key: str, date_col: str | None = None) -> None:
         """Matching keys are updated, new keys inserted, nothing deleted.
@@ -75,20 +76,29 @@ class ParquetStore:
         stored_touched = stored_p.join(
             touched, stored_p[PARTITION].eqNullSafe(touched["_p"]), "left_semi"
         ).drop(PARTITION)
-        merged = materialize(inc.upsert(stored_touched, updates, key), f"{name}-touched")
-        self._write_by(merged, partition, name, "dynamic")
+        with Scratch(self.spark) as scratch:
+            merged = scratch.materialize(inc.upsert(stored_touched, updates, key), f"{name}-touched")
+            self._write_by(merged, partition, name, "dynamic")
 
     def insert_new(self, name: str, rows: DataFrame, key: str, date_col: str | None = None) -> None:
         """Append only rows whose key is not stored yet; stored rows never change."""
         stored = self.read(name)
-        new = rows if stored is None else materialize(inc.new_keys(rows, stored, key), f"{name}-new")
-        self._write_partitioned(new, date_col, name, "append")
+        if stored is None:
+            self._write_partitioned(rows, date_col, name, "append")
+            return
+        with Scratch(self.spark) as scratch:
+            new = scratch.materialize(inc.new_keys(rows, stored, key), f"{name}-new")
+            self._write_partitioned(new, date_col, name, "append")
 
     def append_above(self, name: str, rows: DataFrame, column: str, floor: str) -> None:
         """Append rows whose ``column`` sorts above the stored maximum (``floor`` if empty)."""
         stored = self.read(name)
-        new = rows if stored is None else materialize(inc.rows_above(rows, stored, column, floor), f"{name}-new")
-        new.write.mode("append").parquet(self.path(name))
+        if stored is None:
+            rows.write.mode("append").parquet(self.path(name))
+            return
+        with Scratch(self.spark) as scratch:
+            new = scratch.materialize(inc.rows_above(rows, stored, column, floor), f"{name}-new")
+            new.write.mode("append").parquet(self.path(name))
 
     def replace_keys(self, name: str, rows: DataFrame, date_col: str) -> None:
         """Rewrite only the days present in ``rows``; other days stay as stored."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import articles as art
 from feedlens.operators import marts, rollups, sentiment
 from feedlens.plans.warehouse import AS_OF
-from feedlens.session import configure, materialize
+from feedlens.session import Scratch, configure, materialize
 from feedlens.sources.staging import flatten_entries
 from feedlens.sources.store import PARTITION, ParquetStore
 from feedlens.sources.tables import read_table
@@ -29,7 +29,15 @@ def link_bucket(link: Column) -> Column:
 
 
 def refresh_batch(store: ParquetStore, batch: DataFrame, lexicon: DataFrame, as_of=AS_OF) -> None:
-    """Apply one batch of staging rows to the store (recompute mode)."""
+    """Apply one batch of staging rows to the store (recompute mode).
+
+    The batch's intermediate tables are written once and removed when the batch is applied.
+    """
+    with Scratch(store.spark) as scratch:
+        _apply(store, batch, lexicon, as_of, scratch.materialize)
+
+
+def _apply(store: ParquetStore, batch: DataFrame, lexicon: DataFrame, as_of, materialize) -> None:
     spark = store.spark
     entries = materialize(flatten_entries(batch), "batch-entries")
     links = entries.select(F.col("link").alias("_l")).distinct()
