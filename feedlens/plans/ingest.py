@@ -12,12 +12,12 @@ from feedlens.plans.warehouse import AS_OF, Warehouse
 from feedlens.session import configure, materialize
 from feedlens.sources import feeds, landing, queue
 from feedlens.sources.staging import ENTRY_FIELDS, staging_rows
-from feedlens.sources.tables import read_table
+from feedlens.sources.tables import read_table, spread
 
 
 def _parsed_polls(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return feeds.parse_documents(read_table(spark, root, "feed_polls"))
+    return feeds.parse_documents(spread(read_table(spark, root, "feed_polls")))
 
 
 def _poll_entries(spark: SparkSession, root: str) -> DataFrame:
@@ -113,19 +113,19 @@ def feed_source_dim(spark: SparkSession, root: str) -> DataFrame:
 def queue_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Queue messages whose body is not a JSON object."""
     configure(spark)
-    return queue.rejects(read_table(spark, root, "queue_messages"))
+    return queue.rejects(spread(read_table(spark, root, "queue_messages")))
 
 
 def load_landing(spark: SparkSession, root: str) -> DataFrame:
     """Staging rows of the landing files, each distinct file once."""
     configure(spark)
-    return landing.load(read_table(spark, root, "landing_files"))
+    return landing.load(spread(read_table(spark, root, "landing_files")))
 
 
 def landing_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Landing files that are not a JSON array of messages."""
     configure(spark)
-    return landing.rejects(read_table(spark, root, "landing_files"))
+    return landing.rejects(spread(read_table(spark, root, "landing_files")))
 
 
 def _daily_from(staging: DataFrame, spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +142,7 @@ def landing_to_daily(spark: SparkSession, root: str) -> DataFrame:
 def queue_to_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily title sentiment from the message queue: decode, stage, clean, score and roll up."""
     configure(spark)
-    decoded = queue.decode(read_table(spark, root, "queue_messages"), keep=["enqueued_at"])
+    decoded = queue.decode(spread(read_table(spark, root, "queue_messages")), keep=["enqueued_at"])
     return _daily_from(staging_rows(decoded, "msg_id", "enqueued_at"), spark, root)
 
 

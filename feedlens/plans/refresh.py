@@ -26,7 +26,7 @@ from feedlens.plans.warehouse import AS_OF, Warehouse, warehouse
 from feedlens.session import configure, materialize, scratch_path
 from feedlens.sources.staging import flatten_entries
 from feedlens.sources.store import ParquetStore
-from feedlens.sources.tables import read_table
+from feedlens.sources.tables import read_table, spread
 
 REPORT_SCHEMA = "step_no int, model string, status string, failures bigint"
 
@@ -156,7 +156,7 @@ def hourly_refresh(spark: SparkSession, root: str) -> DataFrame:
     store.replace("daily_sentiment", read_table(spark, root, "stored_trends"))
     store.replace("overall_sentiment", read_table(spark, root, "stored_overall"))
     return refresh_cycle(
-        spark, store, read_table(spark, root, "rss_staging"), read_table(spark, root, "lexicon")
+        spark, store, spread(read_table(spark, root, "rss_staging")), read_table(spark, root, "lexicon")
     )
 
 
@@ -226,7 +226,7 @@ def replay_append_above(staging: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     configure(spark)
-    return read_table(spark, root, "rss_staging"), read_table(spark, root, "lexicon")
+    return spread(read_table(spark, root, "rss_staging")), read_table(spark, root, "lexicon")
 
 
 def batched_refresh_recompute(spark: SparkSession, root: str) -> DataFrame:
@@ -253,7 +253,7 @@ def duplicate_event_keys(spark: SparkSession, root: str) -> DataFrame:
 def stale_features(spark: SparkSession, root: str, cutoff=STALE_CUTOFF) -> DataFrame:
     """Events whose insert-only features kept an older title or summary after a second refresh."""
     configure(spark)
-    staging = read_table(spark, root, "rss_staging")
+    staging = spread(read_table(spark, root, "rss_staging"))
     first = Warehouse(staging.where(F.col("load_timestamp") < F.lit(cutoff)), materialize=True)
     second = Warehouse(staging, materialize=True)
     events = inc.upsert(first.events, second.events, "event_id")

@@ -22,7 +22,7 @@ from feedlens.operators import marts, rollups, sentiment
 from feedlens.operators.joins import small_side
 from feedlens.session import configure, materialize
 from feedlens.sources.staging import flatten_entries, staging_payload
-from feedlens.sources.tables import read_table
+from feedlens.sources.tables import read_table, spread
 
 # As-of time of the source dimension's activity flag for the shipped table snapshot.
 AS_OF = dt.datetime(2026, 12, 15, tzinfo=dt.timezone.utc)
@@ -105,7 +105,7 @@ class Warehouse:
 def warehouse(spark: SparkSession, root: str, scored: bool = True) -> Warehouse:
     """The model chain over the staging table under ``root`` (and its lexicon when scored)."""
     configure(spark)
-    staging = read_table(spark, root, "rss_staging")
+    staging = spread(read_table(spark, root, "rss_staging"))
     lexicon = read_table(spark, root, "lexicon") if scored else None
     return Warehouse(staging, lexicon, materialize=True)
 
@@ -268,7 +268,7 @@ def publisher_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
 def staging_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Staged rows that would break the article tests, with the first failing reason."""
     configure(spark)
-    staging = read_table(spark, root, "rss_staging")
+    staging = spread(read_table(spark, root, "rss_staging"))
     v = staging_payload(staging)
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     link = F.try_variant_get(v, "$.link", "string")
@@ -306,7 +306,7 @@ def redelivery_summary(spark: SparkSession, root: str) -> DataFrame:
 def fallback_time_report(spark: SparkSession, root: str) -> DataFrame:
     """Per source and UTC load day: entries whose publish time was missing or unreadable."""
     configure(spark)
-    staging = read_table(spark, root, "rss_staging")
+    staging = spread(read_table(spark, root, "rss_staging"))
     fields = flatten_entries(staging, keep_published=True)
     unreadable = F.col("published").isNotNull() & parse_feed_time(F.col("published")).isNull()
     agg = fields.groupBy("source", F.to_date("load_timestamp").alias("load_date")).agg(

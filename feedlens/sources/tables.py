@@ -20,3 +20,18 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input read in fewer partitions than the cluster has cores.
+
+    A table stored as one small file is scanned by one task, so the parsing that follows would
+    run on one core. Only then is it round-robin repartitioned to the default parallelism; a
+    large input already has at least that many splits and is left as it is.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
