@@ -149,3 +149,53 @@ def lexicon_code(title_label: Column, summary_label: Column) -> Column:
     """Code of the lexicon's overall label: positive 1, negative -1, neutral 0."""
     label = F.coalesce(title_label, summary_label)
     return F.when(label == "positive", 1).when(label == "negative", -1).when(label == "neutral", 0)
+
+
+class OnnxTextClassifier:
+    """A pretrained sequence classifier exported to ONNX, with its ``tokenizers`` tokenizer.
+
+    Text is tokenized with truncation to ``max_length`` and padding, the model's logits are
+    turned into probabilities, and each text gets the most probable label with its probability.
+    ``labels`` names the model's output classes in order.
+    """
+
+    def __init__(self, session, tokenizer, labels=("NEGATIVE", "POSITIVE"), max_length: int = 512):
+        self.session = session
+        self.tokenizer = tokenizer
+        self.labels = list(labels)
+        tokenizer.enable_truncation(max_length)
+        tokenizer.enable_padding()
+        self.inputs = {i.name for i in session.get_inputs()}
+
+    @classmethod
+    def load(cls, model_path: str, tokenizer_path: str, labels=("NEGATIVE", "POSITIVE"), max_length: int = 512):
+        import onnxruntime
+        from tokenizers import Tokenizer
+
+        session = onnxruntime.InferenceSession(model_path, providers=["CPUExecutionProvider"])
+        return cls(session, Tokenizer.from_file(tokenizer_path), labels, max_length)
+
+    def predict(self, texts: list[str]) -> list[tuple[str, float]]:
+        import numpy as np
+
+        encoded = self.tokenizer.encode_batch([t or "" for t in texts])
+        feeds = {
+            "input_ids": np.array([e.ids for e in encoded], dtype=np.int64),
+            "attention_mask": np.array([e.attention_mask for e in encoded], dtype=np.int64),
+            "token_type_ids": np.array([e.type_ids for e in encoded], dtype=np.int64),
+        }
+        logits = self.session.run(None, {k: v for k, v in feeds.items() if k in self.inputs})[0]
+        shifted = np.exp(logits - logits.max(axis=1, keepdims=True))
+        probs = shifted / shifted.sum(axis=1, keepdims=True)
+        best = probs.argmax(axis=1)
+        return [(self.labels[i], float(probs[row, i])) for row, i in enumerate(best)]
+
+
+def onnx_factory(model_path: str, tokenizer_path: str, labels=("NEGATIVE", "POSITIVE"), max_length: int = 512):
+    """A factory loading an ONNX classifier and its tokenizer once per worker."""
+
+    def make() -> OnnxTextClassifier:
+        return OnnxTextClassifier.load(model_path, tokenizer_path, labels, max_length)
+
+    make.cache_key = ("onnx", model_path, tokenizer_path, tuple(labels), max_length)
+    return make

@@ -91,6 +91,20 @@ def hit_values(df: DataFrame, key: str, text_cols: Sequence[str], lexicon: DataF
     return hits.select(key, "field", value.alias("value"))
 
 
+def polarity_label(score: Column) -> Column:
+    """Label of a numeric score: ``positive`` above 0.1, ``negative`` below -0.1, else
+    ``neutral``; NaN and NULL are neutral."""
+    pos = F.lit(POSITIVE_ABOVE).cast("double")
+    neg = F.lit(NEGATIVE_BELOW).cast("double")
+    s = score.cast("double")
+    return (
+        F.when(s.isNull() | F.isnan(s), F.lit("neutral"))
+        .when(s > pos, F.lit("positive"))
+        .when(s < neg, F.lit("negative"))
+        .otherwise(F.lit("neutral"))
+    )
+
+
 def _label(total: Column, hits: Column) -> Column:
     pos = F.lit(POSITIVE_ABOVE).cast("decimal(2,1)")
     neg = F.lit(NEGATIVE_BELOW).cast("decimal(2,1)")

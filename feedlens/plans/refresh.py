@@ -23,6 +23,7 @@ from feedlens.operators import articles as art
 from feedlens.operators import incremental as inc
 from feedlens.operators import marts, quality, rollups, sentiment
 from feedlens.plans.warehouse import AS_OF, Warehouse, warehouse
+from feedlens.schemas import register_views
 from feedlens.session import configure, materialize, scratch_path
 from feedlens.sources.staging import flatten_entries
 from feedlens.sources.store import ParquetStore
@@ -87,7 +88,7 @@ def refresh_cycle(
         return inc.append_above(stored, rows, column, floor)
 
     def named_view(df):
-        df.createOrReplaceTempView("named_source_sentiment")
+        register_views(spark, store)
 
     steps = [
         _Step(1, "entries", lambda: flatten_entries(staging), lambda df: store.replace("entries", df), None),

@@ -51,3 +51,21 @@ def scorer_agreement(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("code") == F.col("predicted_label")).cast("bigint").alias("agree"),
     )
     return agg.select("date", "articles", "agree", pct(F.col("agree"), F.col("articles")).alias("agree_pct"))
+
+
+def pretrained_predictions(
+    spark: SparkSession,
+    root: str,
+    model_path: str,
+    tokenizer_path: str,
+    labels=("NEGATIVE", "POSITIVE"),
+    batch_size: int = 16,
+) -> DataFrame:
+    """Predictions of an exported pretrained transformer for every article's normalised text.
+
+    The model and tokenizer files must be readable from every worker (shared storage); each
+    worker loads them once and scores Arrow batches in chunks of ``batch_size``.
+    """
+    wh = warehouse(spark, root, scored=False)
+    make = classify.onnx_factory(model_path, tokenizer_path, labels)
+    return classify.article_predictions(wh.features, make, batch_size=batch_size)

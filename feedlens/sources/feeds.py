@@ -108,3 +108,15 @@ def entries(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
         "source",
         *keep,
     )
+
+
+def read_documents(spark, path: str) -> DataFrame:
+    """Fetched feed documents stored as files: one row per file with ``feed_url`` (its path),
+    ``fetched_at`` (modification time), ``http_status`` 200 and the whole text as ``xml``."""
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    return files.select(
+        F.col("_metadata.file_path").alias("feed_url"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("value").alias("xml"),
+    ).withColumn("poll_id", F.xxhash64("feed_url", "fetched_at"))

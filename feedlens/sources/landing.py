@@ -46,3 +46,14 @@ def rejects(files: DataFrame) -> DataFrame:
     return parsed.select("file_name", "written_at", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
+
+
+def read_files(spark, path: str) -> DataFrame:
+    """Landing files on storage as (file_name, written_at, content): the file's path, its
+    modification time standing for the flush time, and its whole text."""
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    return files.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        F.col("value").alias("content"),
+    )

@@ -24,8 +24,9 @@ LANDED_SCHEMA = (
 # How long the bounded first-seen filter remembers a link, in enqueue time.
 FIRST_SEEN_HORIZON = "7 days"
 
-# Records per landing file.
+# Records per landing file, and the flush interval of a continuously running landing stream.
 LANDING_FILE_RECORDS = 100
+LANDING_FLUSH_INTERVAL = "15 minutes"
 
 
 def _path(root: str, name: str) -> str:
@@ -58,12 +59,20 @@ def stream_first_seen_horizon(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def land(
-    spark: SparkSession, source: str, sink: Sink, quarantine: Sink, max_files: int | None = None
-) -> DataFrame:
-    """Decode queue messages and land them as JSON, one folder per UTC day, 100 per file.
-
-    Undecodable bodies go to the quarantine sink. Returns the landed records read back.
+def start_landing(
+    spark: SparkSession,
+    source: str,
+    sink: Sink,
+    quarantine: Sink,
+    max_files: int | None = None,
+    available_now: bool = True,
+    flush_every: str = LANDING_FLUSH_INTERVAL,
+):
+    """Start landing queue messages as JSON, one folder per UTC day, 100 records per file.
+
+    Without ``available_now`` the sink flushes on a processing-time trigger (every 15 minutes
+    by default); an empty micro-batch writes no file. Undecodable bodies go to the quarantine
+    sink. Returns the landing and quarantine queries.
     """
     configure(spark)
     stream = table_stream(spark, source, max_files)
@@ -73,9 +82,19 @@ def land(
     landed = run_to_files(
         decoded, sink, fmt="json", partition_by=["ingest_date"],
         options={"maxRecordsPerFile": str(LANDING_FILE_RECORDS), "ignoreNullFields": "false"},
+        available_now=available_now, processing_time=flush_every,
     )
-    rejected = run_to_files(queue.rejects(stream), quarantine)
-    drain(landed, rejected)
+    rejected = run_to_files(
+        queue.rejects(stream), quarantine, available_now=available_now, processing_time=flush_every
+    )
+    return landed, rejected
+
+
+def land(
+    spark: SparkSession, source: str, sink: Sink, quarantine: Sink, max_files: int | None = None
+) -> DataFrame:
+    """Land everything available, then return the landed records read back."""
+    drain(*start_landing(spark, source, sink, quarantine, max_files))
     return spark.read.schema(LANDED_SCHEMA).json(sink.path)
 
 

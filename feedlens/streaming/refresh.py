@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import articles as art
+from feedlens.operators import incremental as inc
 from feedlens.operators import marts, rollups, sentiment
 from feedlens.plans.warehouse import AS_OF
 from feedlens.session import Scratch, configure, materialize
@@ -28,16 +29,26 @@ def link_bucket(link: Column) -> Column:
     return F.pmod(F.xxhash64(F.coalesce(link, F.lit(""))), F.lit(LINK_BUCKETS)).cast("int")
 
 
-def refresh_batch(store: ParquetStore, batch: DataFrame, lexicon: DataFrame, as_of=AS_OF) -> None:
-    """Apply one batch of staging rows to the store (recompute mode).
+MODES = ("recompute", "append_above")
 
+
+def refresh_batch(
+    store: ParquetStore, batch: DataFrame, lexicon: DataFrame, as_of=AS_OF, mode: str = "recompute"
+) -> None:
+    """Apply one batch of staging rows to the store.
+
+    ``recompute`` upserts features and scores and recounts every publish day the batch touches,
+    so late articles are counted. ``append_above`` keeps the original jobs' policies: features
+    and scores are insert-only and only days after the stored daily mark are appended.
     The batch's intermediate tables are written once and removed when the batch is applied.
     """
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}")
     with Scratch(store.spark) as scratch:
-        _apply(store, batch, lexicon, as_of, scratch.materialize)
+        _apply(store, batch, lexicon, as_of, scratch.materialize, mode)
 
 
-def _apply(store: ParquetStore, batch: DataFrame, lexicon: DataFrame, as_of, materialize) -> None:
+def _apply(store: ParquetStore, batch: DataFrame, lexicon: DataFrame, as_of, materialize, mode) -> None:
     spark = store.spark
     entries = materialize(flatten_entries(batch), "batch-entries")
     links = entries.select(F.col("link").alias("_l")).distinct()
@@ -65,6 +76,21 @@ def _apply(store: ParquetStore, batch: DataFrame, lexicon: DataFrame, as_of, mat
     )
     store.upsert("article_events", events, "event_id", "published_at")
     features = marts.article_features(events)
+    if mode == "append_above":
+        stored_features = store.read("article_features")
+        if stored_features is not None:
+            features = inc.new_keys(features, stored_features, "event_id")
+        features = materialize(features, "batch-features")
+        store.insert_new("article_features", features, "event_id", "published_at")
+        store.insert_new("article_sentiment", sentiment.article_sentiment(features, lexicon),
+                         "event_id", "published_at")
+        scores = store.read("article_sentiment")
+        daily = store.read("daily_sentiment")
+        if daily is not None:
+            mark = inc.high_water_mark(daily, "date", inc.DATE_FLOOR)
+            scores = scores.where(F.to_date("published_at").cast("string") > mark)
+        store.append_above("daily_sentiment", rollups.daily_sentiment(scores), "date", inc.DATE_FLOOR)
+        return
     store.upsert("article_features", features, "event_id", "published_at")
     scored = materialize(sentiment.article_sentiment(features, lexicon), "batch-scores")
     store.upsert("article_sentiment", scored, "event_id", "published_at")
@@ -84,13 +110,14 @@ def start_refresh(
     available_now: bool = True,
     processing_time: str = "1 hour",
     max_files: int | None = None,
+    mode: str = "recompute",
 ):
     """Start the refresh stream over a staging folder (or one-file table)."""
     configure(spark)
     lexicon = materialize(lexicon, "lexicon")
     stream = table_stream(spark, source, max_files=max_files)
     writer = stream.writeStream.option("checkpointLocation", sink.checkpoint).foreachBatch(
-        lambda df, _id: refresh_batch(store, df, lexicon)
+        lambda df, _id: refresh_batch(store, df, lexicon, mode=mode)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()

@@ -46,3 +46,34 @@ def test_article_predictions_and_cap(spark, weights_path):
     assert got["e00"].predicted_sentiment == "NEGATIVE" and got["e00"].predicted_label == -1
     capped = classify.article_predictions(feats, make, limit=5).collect()
     assert sorted(r.event_id for r in capped) == ["e00", "e01", "e02", "e03", "e04"]
+
+
+class _StubInput:
+    def __init__(self, name):
+        self.name = name
+
+
+class _StubSession:
+    """Stands in for an ONNX session: logits favour class 1 when a text has more tokens."""
+
+    def get_inputs(self):
+        return [_StubInput("input_ids"), _StubInput("attention_mask")]
+
+    def run(self, _outputs, feeds):
+        import numpy as np
+
+        n = feeds["attention_mask"].sum(axis=1).astype(float)
+        return [np.stack([np.full_like(n, 3.0), n], axis=1)]
+
+
+def test_onnx_classifier_maps_logits_to_labels():
+    from tokenizers import Tokenizer
+    from tokenizers.models import WordLevel
+    from tokenizers.pre_tokenizers import Whitespace
+
+    tok = Tokenizer(WordLevel({"[UNK]": 0, "[PAD]": 1, "good": 2}, unk_token="[UNK]"))
+    tok.pre_tokenizer = Whitespace()
+    model = classify.OnnxTextClassifier(_StubSession(), tok, labels=("NEGATIVE", "POSITIVE"), max_length=8)
+    (l1, p1), (l2, p2) = model.predict(["good", "good good good good good"])
+    assert l1 == "NEGATIVE" and p1 == pytest.approx(1 / (1 + math.exp(-2)))
+    assert l2 == "POSITIVE" and p2 == pytest.approx(1 / (1 + math.exp(-2)))

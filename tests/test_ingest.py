@@ -134,3 +134,17 @@ def test_landing_load_once_and_rejects(spark):
     assert loaded == [("raw/2025-10-06/a.json", "1", "A"), ("raw/2025-10-06/a.json", "2", "B")]
     rej = {r.file_name: r.reason for r in landing.rejects(files).collect()}
     assert rej == {"raw/2025-10-06/b.json": "invalid_json", "raw/2025-10-06/c.json": "not_array"}
+
+
+def test_file_readers(spark, tmp_path):
+    feed_dir = tmp_path / "feeds"
+    feed_dir.mkdir()
+    (feed_dir / "a.xml").write_text(ATOM, encoding="utf-8")
+    docs = feeds.read_documents(spark, str(feed_dir))
+    got = feeds.entries(feeds.parse_documents(docs)).collect()
+    assert sorted(r.title for r in got) == ["E1", "E2"]
+    land_dir = tmp_path / "raw" / "2025-10-06"
+    land_dir.mkdir(parents=True)
+    (land_dir / "rss_batch_1.json").write_text(json.dumps([{"msg_id": "1", "rss_entry": {"title": "A"}}], indent=4))
+    loaded = landing.load(landing.read_files(spark, str(tmp_path / "raw"))).collect()
+    assert [(r.id, r.title) for r in loaded] == [("1", "A")]

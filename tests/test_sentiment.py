@@ -92,3 +92,9 @@ def test_missing_text_column_fails(spark, lexicon_df):
     ok = spark.createDataFrame([(1, "good", None)], "event_id int, TITLE string, Summary string")
     row = sentiment.article_sentiment(ok, lexicon_df).first()
     assert row.title_sentiment_label == "positive" and row.summary_sentiment_score == 0.0
+
+
+def test_polarity_label_thresholds(spark):
+    df = spark.createDataFrame([(0.1,), (-0.1,), (0.1001,), (float("nan"),), (None,), (-0.5,)], "s double")
+    got = [r[0] for r in df.select(sentiment.polarity_label(F.col("s"))).collect()]
+    assert got == ["neutral", "neutral", "positive", "neutral", "neutral", "negative"]

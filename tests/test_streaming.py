@@ -112,3 +112,22 @@ def test_refresh_stream_equals_daily_batch_replay(spark, lexicon):
     want = refresh.replay_recompute(staging, lexicon)
     cols = want.columns
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_refresh_stream_append_above_mode(spark, lexicon):
+    def msg(title, link, published):
+        return json.dumps({"title": title, "summary": None, "link": link, "published": published, "source": "S"})
+
+    t1, t2 = dt.datetime(2025, 10, 2, 9, tzinfo=UTC), dt.datetime(2025, 10, 3, 9, tzinfo=UTC)
+    schema = "id string, rss_entry string, load_timestamp timestamp"
+    src = scratch_path(spark, "staging-src")
+    _append_file(spark, src, [("1", msg("good", "l1", "2025-10-02T08:00:00Z"), t1)], schema)
+    _append_file(spark, src, [("2", msg("bad", "l2", "2025-10-01T08:00:00Z"), t2),
+                              ("3", msg("bad", "l3", "2025-10-03T08:00:00Z"), t2),
+                              ("4", msg("bad", "l1", "2025-10-02T08:00:00Z"), t2)], schema)
+    sink = Sink.fresh(spark, "refresh")
+    store = ParquetStore(spark, sink.path)
+    stream_refresh.start_refresh(spark, src, store, lexicon, sink, max_files=1, mode="append_above").awaitTermination()
+    daily = {r.date: (r.positive_count, r.negative_count) for r in store.read("daily_sentiment").collect()}
+    # The late 10-01 day is dropped and 10-02 keeps its first counts (insert-only features).
+    assert daily == {dt.date(2025, 10, 2): (1, 0), dt.date(2025, 10, 3): (0, 1)}
