@@ -62,11 +62,13 @@ class Warehouse:
 
     @cached_property
     def dim_source(self) -> DataFrame:
-        return marts.dim_source(self.articles, self.as_of)
+        dim = marts.dim_source(self.articles, self.as_of)
+        return materialize(dim, "dim_source") if self.materialize else dim
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return marts.dim_date(self.articles)
+        dim = marts.dim_date(self.articles)
+        return materialize(dim, "dim_date") if self.materialize else dim
 
     @cached_property
     def events(self) -> DataFrame:
