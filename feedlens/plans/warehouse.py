@@ -86,10 +86,20 @@ class Warehouse:
 
     @cached_property
     def title_sentiment(self) -> DataFrame:
-        """Features with title scores and labels only, for the title-label reports."""
+        """Title scores and labels with the event key, publish time and hour.
+
+        The title-label reports group only by publish day or hour, so they are scored straight
+        from the articles, without the dimension lookups of the full feature table.
+        """
         if self.lexicon is None:
             raise ValueError("a lexicon is required for scoring")
-        return sentiment.title_sentiment(self.features, self.lexicon)
+        lean = self.articles.select(
+            event_key(F.col("link"), F.col("published_at")).alias("event_id"),
+            "title",
+            "published_at",
+            F.hour("published_at").alias("published_hour"),
+        )
+        return sentiment.title_sentiment(lean, self.lexicon)
 
     @cached_property
     def daily(self) -> DataFrame:
@@ -97,7 +107,8 @@ class Warehouse:
 
     @cached_property
     def source_daily(self) -> DataFrame:
-        return rollups.source_sentiment(self.title_sentiment)
+        scored = sentiment.title_sentiment(self.features, self.lexicon)
+        return rollups.source_sentiment(scored)
 
     @cached_property
     def overall_daily(self) -> DataFrame:
