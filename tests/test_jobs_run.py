@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from feedlens.plans import ingest, refresh, scoring, warehouse
+from feedlens.plans import ingest, refresh, scoring, trends, warehouse
 from feedlens.streaming import jobs as streams
 from feedlens.streaming import refresh as stream_refresh
 
@@ -73,6 +73,10 @@ JOBS = {
     streams.stream_landing: f"file_name id {ENTRY} load_timestamp",
     streams.stream_ingest_feeds: "link poll_id title summary published source",
     stream_refresh.stream_refresh: DAILY,
+    trends.source_load_latency: "source articles median_delay_minutes p95_delay_minutes late_articles late_pct",
+    trends.rolling_source_sentiment: ("date source_id window_positive_count window_neutral_count "
+                                      "window_negative_count window_total_count window_positive_pct "
+                                      "window_neutral_pct window_negative_pct"),
 }
 
 TYPES = {
