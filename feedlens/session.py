@@ -24,12 +24,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write stream checkpoints, stores and lineage cuts below it. When the setting is absent
-    (a local session, as in tests), a fresh local folder is created and registered.
+    in a local session (as in tests), a fresh local folder is created and registered; on a
+    cluster a machine-local folder would not be shared, so the setting is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="feedlens-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

@@ -44,3 +44,17 @@ def read_time(text):
     except ValueError:
         return None
     return None
+
+
+def wall_clock(text):
+    """The wall-clock time written in readable publish-time text, ignoring its zone."""
+    instant = read_time(text)
+    if instant is None:
+        return None
+    t = text.strip(" \t\n\r\f\v")
+    m = RFC.fullmatch(t)
+    if m:
+        d, mon, y, hh, mm, ss, _ = m.groups()
+        return dt.datetime(int(y), MONTHS.index(mon) + 1, int(d), int(hh), int(mm), int(ss))
+    y, mo, d, hh, mm, ss, frac, _ = ISO.fullmatch(t).groups()
+    return dt.datetime(int(y), int(mo), int(d), int(hh), int(mm), int(ss), int((frac or "0")[:6].ljust(6, "0")))
