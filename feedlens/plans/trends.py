@@ -29,16 +29,21 @@ def rolling_source_sentiment(spark: SparkSession, root: str) -> DataFrame:
 def load_latency(entries: DataFrame) -> DataFrame:
     """Per source of the first loaded copy: delay from publication to first load.
 
-    Only copies with a readable publish time count (a fallback time equals the load time).
+    Only copies with a readable publish time count (a fallback time equals the load time), and
+    a link's first such copy gives its delay.
     Delays are in minutes; median and 95th percentile come from a bounded-memory sketch, so a
     source with most of the articles is summarised without holding its rows.
     """
-    entries = entries.where(F.col("published_at") != F.col("load_timestamp"))
+    # A conditional inside the aggregate, not a filter: a filter on the derived publish time
+    # would be pushed below the projection that parses it and repeat the parsing.
+    readable = F.col("published_at") != F.col("load_timestamp")
     first = entries.groupBy("link").agg(
-        F.min(F.struct("load_timestamp", "published_at", "source")).alias("f")
+        F.min(F.when(readable, F.struct("load_timestamp", "published_at", "source"))).alias("f")
     )
     delay = (F.unix_micros(F.col("f.load_timestamp")) - F.unix_micros(F.col("f.published_at"))) / 60e6
-    per_link = first.select(F.col("f.source").alias("source"), delay.alias("delay_minutes"))
+    per_link = first.where(F.col("f").isNotNull()).select(
+        F.col("f.source").alias("source"), delay.alias("delay_minutes")
+    )
     agg = per_link.groupBy("source").agg(
         F.count(F.lit(1)).cast("bigint").alias("articles"),
         F.percentile_approx("delay_minutes", 0.5).alias("median_delay_minutes"),
