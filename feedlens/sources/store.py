@@ -112,7 +112,9 @@ class ParquetStore:
         if partition is None:
             df.write.mode("overwrite" if mode == "dynamic" else mode).parquet(self.path(name))
             return
-        out = df.withColumn(PARTITION, partition)
+        # Rebalancing on the partition column lets adaptive execution merge small days into few
+        # files and split a hot day over several tasks.
+        out = df.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
         writer = out.write.partitionBy(PARTITION)
         if mode == "dynamic":
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

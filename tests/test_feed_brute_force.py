@@ -138,3 +138,32 @@ def test_feed_source_dimension(spark, producer):
         assert r.feed_url == min(d["urls"])
         assert r.domain == (min(d["hosts"]) if d["hosts"] else None)
         assert (r.first_seen, r.last_seen) == (min(d["times"]), max(d["times"]))
+
+
+def test_feed_stream_lands_each_new_link_once(spark, producer):
+    from feedlens.streaming import jobs
+
+    root, (_, _, published, _, _) = producer
+    got = [r.link for r in jobs.stream_ingest_feeds(spark, root).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == {e[3] for _, _, _, _, e in published}
+
+
+def test_streams_equal_batch_jobs(spark, producer):
+    from feedlens.streaming import jobs
+
+    root, _ = producer
+    batch = sorted(map(tuple, ingest.load_landing(spark, root).collect()), key=repr)
+    stream = sorted(map(tuple, jobs.stream_landing(spark, root).collect()), key=repr)
+    assert stream == batch
+    queue_rows = pq.read_table(os.path.join(root, "queue_messages.parquet")).to_pylist()
+    objects = 0
+    for r in queue_rows:
+        try:
+            objects += isinstance(json.loads(r["body"]), dict)
+        except ValueError:
+            pass
+    landed = jobs.land_messages(spark, root)
+    assert landed.count() == objects
+    rejected = ingest.queue_rejects(spark, root).count()
+    assert objects + rejected == len(queue_rows)
