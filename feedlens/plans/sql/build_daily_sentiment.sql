@@ -1,4 +1,4 @@
--- include: _title_labels
+-- include: _article_labels
 ,
 daily AS (
     SELECT published_at::DATE AS date,

@@ -26,6 +26,12 @@ JOBS = {
     "recompute_daily_sentiment": warehouse.recompute_daily_sentiment,
     "late_rollup_rows": warehouse.late_rollup_rows,
     "hourly_publish_profile": warehouse.hourly_publish_profile,
+    "build_source_sentiment": warehouse.build_source_sentiment,
+    "build_overall_sentiment": warehouse.build_overall_sentiment,
+    "named_source_sentiment": warehouse.named_source_sentiment,
+    "source_name_sentiment": warehouse.source_name_sentiment,
+    "weekday_sentiment": warehouse.weekday_sentiment,
+    "publisher_daily_sentiment": warehouse.publisher_daily_sentiment,
 }
 
 
@@ -51,6 +57,10 @@ def duck(sf001):
     return con
 
 
+def test_every_statement_is_checked():
+    assert set(statements()) == set(JOBS)
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_duckdb_statement(spark, sf001, duck, name):
     sql = statements()[name]
