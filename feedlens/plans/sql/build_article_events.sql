@@ -1,3 +1,5 @@
+-- include: _staged_rss
+,
 -- include: _entries
 ,
 kept AS (

@@ -1,3 +1,5 @@
+-- include: _staged_rss
+,
 -- include: _article_labels
 ,
 daily AS (
