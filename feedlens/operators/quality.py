@@ -1,6 +1,6 @@
 """Data-quality tests: not-null, unique and relationship checks, and table audits.
 
-Each check counts failing rows on Spark; only the per-test counts reach the driver.
+Each check counts failing rows on Spark; only the per-test counts reach the Spark driver.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ UTC load day would leave behind. Rows loaded on a later day always have a later
 rows of earlier days, so the copy of a link kept after batch k is the best copy among that
 link's rows of its latest load day up to k. Every (link, load day) group therefore yields the
 event its batch upserts, and the final value of each event comes from its latest group (or, for
-insert-only features, its earliest one). No batch is run one after another on the driver.
+insert-only features, its earliest one). No batch is run one after another from the Spark driver.
 """
 
 from __future__ import annotations

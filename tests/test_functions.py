@@ -47,6 +47,7 @@ def test_parse_feed_time_accepts_rfc822_and_iso8601(spark):
 
 
 def test_parse_feed_time_rejects_other_text(spark):
+    # Made up for the test: unreadable and impossible publish times.
     got = _one(spark, [
         "yesterday", "2025", "", "  ", "Mon, 31 Feb 2025 08:00:00 +0000", "01/09/2026 17:39",
         "TBD", None, "06 oct 2025 08:00:00 Z", "2025-10-06T24:00:00Z", "2025-10-06 09:30:00",

@@ -35,6 +35,7 @@ def poll_table(spark):
     rows = [
         (1, "https://feeds.a.example/rss", t, 200, RSS_NO_TITLE),
         (2, "https://feeds.b.example/atom", t, 200, ATOM),
+        # Made up for the test: a cut-off document, an error page, no body, a 503 with a feed.
         (3, "https://feeds.a.example/rss", t, 200, RSS_NO_TITLE[:150]),
         (4, "https://feeds.a.example/rss", t, 503, "<html><body>Service Unavailable</body></html>"),
         (5, "https://feeds.a.example/rss", t, 304, None),
@@ -109,6 +110,7 @@ def test_queue_decode_and_rejects(spark):
         json.dumps({"msg_id": "1", "rss_entry": {"title": "A", "link": "l", "published": None}}),
         json.dumps({"msg_id": 2, "rss_entry": {"Title": "B"}}),
         json.dumps({"msg_id": "3"}),
+        # Made up for the test: a cut-off body and bodies that are not objects.
         '{"msg_id": "4", "rss_entry": {"title": "cut',
         '"bare string"',
         "[1, 2]",
@@ -127,6 +129,7 @@ def test_landing_load_once_and_rejects(spark):
     t = dt.datetime(2025, 10, 6, tzinfo=UTC)
     good = json.dumps([{"msg_id": "1", "rss_entry": {"title": "A", "link": "l1"}},
                        {"msg_id": "2", "rss_entry": {"title": "B", "link": "l2"}}], indent=4)
+    # Made up for the test: a file listed twice, a cut-off file and a file holding an object.
     rows = [("raw/2025-10-06/a.json", t, good), ("raw/2025-10-06/a.json", t, good),
             ("raw/2025-10-06/b.json", t, good[:40]), ("raw/2025-10-06/c.json", t, '{"msg_id": "1"}')]
     files = spark.createDataFrame(rows, "file_name string, written_at timestamp, content string")

@@ -42,6 +42,7 @@ def test_first_seen_survives_restart(spark):
     _append_file(spark, src, _queue_rows(3, ["a", "c"]), QUEUE_SCHEMA)
     first = jobs.first_seen_links(spark, src, sink, max_files=1)
     assert sorted(r.link for r in first.collect()) == ["a", "b", "c"]
+    # Made up for the test: a cut-off body among the messages.
     _append_file(spark, src, _queue_rows(5, ["c", "d", None]) + [(8, dt.datetime(2025, 10, 6, tzinfo=UTC), "{cut")],
                  QUEUE_SCHEMA)
     _append_file(spark, src, _queue_rows(9, [None, "b"]), QUEUE_SCHEMA)
@@ -69,6 +70,7 @@ def test_stream_landing_loads_each_file_once(spark):
     t = dt.datetime(2025, 10, 6, tzinfo=UTC)
     content = json.dumps([{"msg_id": "1", "rss_entry": {"title": "A", "link": "l1"}}])
     schema = "file_name string, written_at timestamp, content string"
+    # Made up for the test: a cut-off landing file.
     _append_file(spark, src, [("f1", t, content), ("f2", t, "[{cut")], schema)
     sink, rejects = Sink.fresh(spark, "staging"), Sink.fresh(spark, "rejects")
     assert jobs.load_landing_stream(spark, src, sink, rejects, max_files=1).count() == 1

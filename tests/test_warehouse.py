@@ -115,6 +115,7 @@ def test_ties_go_to_larger_integer_id(spark):
 
 
 def test_payload_keys_are_case_sensitive(spark):
+    # Made up for the test: a key in other case, a bare string, no payload and a cut-off object.
     rows = [("1", '{"Title": "A", "link": "x", "extra": [1]}', dt.datetime(2025, 1, 1, tzinfo=UTC)),
             ("2", '"just text"', dt.datetime(2025, 1, 1, tzinfo=UTC)),
             ("3", None, dt.datetime(2025, 1, 1, tzinfo=UTC)),
