@@ -132,3 +132,34 @@ def stream_refresh(spark: SparkSession, root: str) -> DataFrame:
     )
     q.awaitTermination()
     return store.read("daily_sentiment").select("date", *rollups.MEASURES)
+
+
+def start_scheduled_cycles(
+    spark: SparkSession,
+    staging_path: str,
+    store: ParquetStore,
+    lexicon: DataFrame,
+    sink: Sink,
+    every: str = "1 hour",
+    available_now: bool = False,
+):
+    """Run the audited refresh cycle on a schedule, whenever new staging files have arrived.
+
+    Each trigger (every ``every``) that finds new files runs one full cycle over the staging
+    folder and appends its step report to ``<store>/refresh_reports`` with the batch id; a
+    failed step leaves its table and every later one as they were.
+    """
+    from feedlens.plans.refresh import refresh_cycle
+
+    configure(spark)
+    lexicon = materialize(lexicon, "lexicon")
+    arrivals = table_stream(spark, staging_path)
+
+    def cycle(_batch: DataFrame, batch_id: int) -> None:
+        staging = spark.read.parquet(staging_path)
+        report = refresh_cycle(spark, store, staging, lexicon).withColumn("batch_id", F.lit(batch_id))
+        report.write.mode("append").parquet(store.path("refresh_reports"))
+
+    writer = arrivals.writeStream.option("checkpointLocation", sink.checkpoint).foreachBatch(cycle)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
+    return writer.start()

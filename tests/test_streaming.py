@@ -133,3 +133,19 @@ def test_refresh_stream_append_above_mode(spark, lexicon):
     daily = {r.date: (r.positive_count, r.negative_count) for r in store.read("daily_sentiment").collect()}
     # The late 10-01 day is dropped and 10-02 keeps its first counts (insert-only features).
     assert daily == {dt.date(2025, 10, 2): (1, 0), dt.date(2025, 10, 3): (0, 1)}
+
+
+def test_scheduled_cycles_write_reports(spark, lexicon):
+    def msg(title, link):
+        return json.dumps({"title": title, "summary": "s", "link": link, "published": "2025-10-02T08:00:00Z",
+                           "source": "S"})
+
+    schema = "id string, rss_entry string, load_timestamp timestamp"
+    src = scratch_path(spark, "staging-src")
+    _append_file(spark, src, [("1", msg("good", "l1"), dt.datetime(2025, 10, 2, 9, tzinfo=UTC))], schema)
+    sink = Sink.fresh(spark, "cycles")
+    store = ParquetStore(spark, sink.path)
+    stream_refresh.start_scheduled_cycles(spark, src, store, lexicon, sink, available_now=True).awaitTermination()
+    reports = store.read("refresh_reports").collect()
+    assert {r.status for r in reports} == {"written"} and len(reports) == 11
+    assert store.read("daily_sentiment").count() == 1
