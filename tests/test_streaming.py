@@ -149,3 +149,19 @@ def test_scheduled_cycles_write_reports(spark, lexicon):
     reports = store.read("refresh_reports").collect()
     assert {r.status for r in reports} == {"written"} and len(reports) == 11
     assert store.read("daily_sentiment").count() == 1
+
+
+def test_first_seen_horizon_forgets_old_links(spark):
+    def rows(start, link, day):
+        t = dt.datetime(2025, 10, 1, tzinfo=UTC) + dt.timedelta(days=day)
+        body = json.dumps({"msg_id": str(start), "rss_entry": {"link": link}})
+        return [(start, t, body)]
+
+    src = scratch_path(spark, "queue-src")
+    for i, (link, day) in enumerate([("a", 0), ("a", 1), ("b", 10), ("c", 20), ("d", 40), ("a", 50)]):
+        _append_file(spark, src, rows(i, link, day), QUEUE_SCHEMA)
+    out = jobs.first_seen_links(spark, src, Sink.fresh(spark, "horizon"), horizon="7 days", max_files=1)
+    got = sorted((r.link, r.msg_offset) for r in out.collect())
+    # The copy a day later is dropped. State expires at the end of a micro-batch once the
+    # watermark has passed the first copy by the horizon, so "a" passes again seven weeks later.
+    assert got == [("a", 0), ("a", 5), ("b", 2), ("c", 3), ("d", 4)]
