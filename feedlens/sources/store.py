@@ -47,7 +47,11 @@ class ParquetStore:
         df.write.mode("overwrite").parquet(self.path(name))
 
     def replace_from_self(self, name: str, df: DataFrame) -> None:
-        """Replace a table with content computed from itself, via a scratch copy."""
+        """Replace a table with content computed from itself, via a scratch copy (written
+        directly when the table does not exist yet)."""
+        if not self.exists(name):
+            self.replace(name, df)
+            return
         with Scratch(self.spark) as scratch:
             self.replace(name, scratch.materialize(df, f"{name}-next"))
 
