@@ -165,3 +165,15 @@ def test_first_seen_horizon_forgets_old_links(spark):
     # The copy a day later is dropped. State expires at the end of a micro-batch once the
     # watermark has passed the first copy by the horizon, so "a" passes again seven weeks later.
     assert got == [("a", 0), ("a", 5), ("b", 2), ("c", 3), ("d", 4)]
+
+
+def test_landing_writes_nothing_for_an_empty_batch(spark):
+    src = scratch_path(spark, "queue-src")
+    # Made up for the test: a batch whose only message is undecodable.
+    _append_file(spark, src, [(0, dt.datetime(2025, 10, 6, tzinfo=UTC), "{cut")], QUEUE_SCHEMA)
+    sink, quarantine = Sink.fresh(spark, "landing"), Sink.fresh(spark, "quarantine")
+    jobs.land(spark, src, sink, quarantine)
+    data = sink.path.replace("file:", "")
+    files = [f for _, _, fs in os.walk(data) for f in fs if f.endswith(".json")] if os.path.isdir(data) else []
+    assert files == []
+    assert spark.read.parquet(quarantine.path).count() == 1
