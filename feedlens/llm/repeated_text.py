@@ -36,7 +36,7 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 _BLOCK = 1 << 20
 #: An entry: hashes of its anchor and of its whole text, its document, its first window and how many it has.
 _ENTRY = np.dtype([("shard", np.uint32), ("anchor", np.uint32), ("code", np.uint64), ("doc", np.int64), ("row", np.int64), ("start", np.int32), ("n", np.int32)])
-_PARTS = ("anchor", "code", "place", "start", "n", "doc", "row")
+_PARTS = ("anchor", "code", "step", "n", "doc", "row", "size")
 _PACKED = "shard int, settled boolean, " + ", ".join(f"{c} binary" for c in _PARTS)
 _FOUND = "doc bigint, row bigint, start int, n int, settled boolean"
 
@@ -173,23 +173,34 @@ class Levels:
         return whole[np.repeat(several, np.diff(np.append(first, len(whole))))]
 
 
-def _pack(entries: np.ndarray, shards: int, settled: bool) -> Iterator[dict]:
-    """A row for each shard; documents are numbered within the row. Settled entries go to any shard."""
+def _pack(entries: np.ndarray, shards: int, settled: bool, single: bool) -> Iterator[dict]:
+    """A row for each shard; settled entries go to any shard.
+
+    Entries are put in text order, so that a document is named once and the steps from start to
+    start are small; the steps' bytes are stored plane by plane, where most are 0 and compress.
+    The anchor of a single window is part of its code.
+    """
     shard = (entries["row"] if settled else entries["shard"].astype(np.int64)) % shards
-    order = np.argsort(shard, kind="stable")
+    order = np.lexsort((entries["start"], entries["row"], entries["doc"], shard))
     for part in np.split(order, _groups(shard[order])[1:]):
         if len(part):
             own = entries[part]
-            texts, first, place = np.unique(own[["doc", "row"]], return_index=True, return_inverse=True)
-            values = own["anchor"], own["code"], place.astype(np.int32), own["start"], own["n"].astype(np.uint8), own["doc"][first], own["row"][first]
+            first = np.flatnonzero(np.append(True, (own["doc"][1:] != own["doc"][:-1]) | (own["row"][1:] != own["row"][:-1])))
+            step = np.diff(own["start"], prepend=np.int32(0)).astype(np.int32).view(np.uint8).reshape(-1, 4).T
+            code, anchor = (own["code"][:0], own["anchor"][:0]) if settled else (own["code"], own["anchor"][: 0 if single else None])
+            values = anchor, code, np.ascontiguousarray(step), own["n"].astype(np.uint8), own["doc"][first], own["row"][first], np.diff(np.append(first, len(own))).astype(np.int32)
             yield {"shard": int(shard[part[0]]), "settled": settled} | {k: v.tobytes() for k, v in zip(_PARTS, values)}
 
 
 def _unpack(row: dict) -> np.ndarray:
-    kinds = np.uint32, np.uint64, np.int32, np.int32, np.uint8, np.int64, np.int64
-    anchor, code, place, start, n, doc, text = (np.frombuffer(row[c], kind) for c, kind in zip(_PARTS, kinds))
-    out = np.zeros(len(code), _ENTRY)
-    out["anchor"], out["code"], out["start"], out["n"], out["doc"], out["row"] = anchor, code, start, n, doc[place], text[place]
+    kinds = np.uint32, np.uint64, np.uint8, np.uint8, np.int64, np.int64, np.int32
+    anchor, code, step, n, doc, text, size = (np.frombuffer(row[c], kind) for c, kind in zip(_PARTS, kinds))
+    out = np.zeros(len(n), _ENTRY)
+    out["start"] = np.cumsum(np.ascontiguousarray(step.reshape(4, -1).T).view(np.int32).ravel())
+    out["n"], out["doc"], out["row"] = n, np.repeat(doc, size), np.repeat(text, size)
+    if len(code):
+        out["code"] = code
+        out["anchor"] = anchor if len(anchor) else 0
     return out
 
 
@@ -212,7 +223,7 @@ def _settle(texts: DataFrame, shards: int) -> DataFrame:
                 own = list(_blocks(list(rows)))
                 if own:
                     kept, later = merge(own)  # copies within a batch leave it as one entry
-                    yield pa.RecordBatch.from_pylist([*_pack(kept, shards, False), *_pack(later, shards, True)], schema)
+                    yield pa.RecordBatch.from_pylist([*_pack(kept, shards, False, windows), *_pack(later, shards, True, windows)], schema)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(found: np.ndarray, settled: bool) -> pa.RecordBatch:
