@@ -25,12 +25,14 @@ SHINGLE = 5
 SIMILAR = 0.8
 #: Of two documents that are 0.8 similar, one in 5,000 pairs shares none of the bands.
 BANDS, ROWS = 12, 3
+#: Leaders that a bucket's members are compared with, one after the other, until one is similar.
+ROUNDS = 3
 #: Word frequencies are counted in this many cells by a hash of the word, so their table never grows.
 CELLS = 1 << 14
 #: Sets of random variables that the sampler draws from.
 VARIABLES = 1 << 16
 #: Share of a shingle's weight that depends on the rarity of its words.
-RARITY = 0.25
+RARITY = 0.1
 
 
 def word_rarity(texts: DataFrame) -> np.ndarray:
@@ -168,8 +170,10 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     Equal texts, null counting as empty, are one class whatever their length; other texts are
     linked by a similarity of ``SIMILAR``. In each bucket the texts are compared with its leader,
     the one that most other buckets of the same texts share, as the original of many edited
-    copies does. Those unlike it go on with a leader of their own until a round finds no link.
-    So a bucket of any size costs each member one comparison a round and never makes all pairs.
+    copies does. Those unlike it go on with a leader of their own, ``ROUNDS`` times at most: a
+    bucket of any size costs its members a few comparisons each and never makes all pairs. Two
+    similar texts stay apart only if none of their up to ``BANDS * ROWS`` shared leaders joins
+    them, which happens among the remoter copies of a large group.
     Rows without an id are left out. An id that occurs with several texts gets its smallest class.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
@@ -185,7 +189,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     texts = docs.withColumn("digest", F.md5(F.col("text").cast("binary"))).join(members.select("digest").distinct(), "digest", "left_semi")
     texts = materialize(texts.groupBy("digest").agg(F.first("text").alias("text")), "bucket-texts")
     links = None
-    while True:
+    for _ in range(ROUNDS):
         leaders = members.groupBy("band").agg(F.max("rank")["digest"].alias("leader"), F.count("*").alias("n")).where("n > 1")
         led = members.join(leaders, "band").where("digest != leader").select("band", "digest", "leader", "rank")
         pairs = led.select("leader", "digest").distinct()
