@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents by consistent weighted sampling.
 
-A document is a weighted set of its five-word shingles: how often each occurs, times a weight that
-grows with the rarity of its words. Improved consistent weighted sampling draws shingles so that
+A document is a set of five-word shingles with TF-IDF weights: they grow with the logarithm of how
+often the text has the shingle, and with the rarity of its words. Improved consistent weighted sampling draws shingles so that
 two documents draw the same one with a probability equal to their weighted Jaccard similarity.
 Bands of samples bring similar documents into one bucket, and every link is verified on the whole
 texts.
@@ -31,7 +31,8 @@ ROUNDS = 3
 CELLS = 1 << 14
 #: Sets of random variables that the sampler draws from.
 VARIABLES = 1 << 16
-#: Share of a shingle's weight that depends on the rarity of its words.
+#: How much a shingle's weight depends on its frequency in the text and on the rarity of its words.
+#: Low, so that a repeated passage or a few odd words don't outweigh the rest of a text.
 RARITY = 0.1
 
 
@@ -83,7 +84,7 @@ def weighted_shingles(texts: list[str], rarity: np.ndarray) -> tuple[np.ndarray,
     key = key[order]
     first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
     count = np.diff(np.append(first, len(key))).astype(np.float32)
-    weights = (1 - RARITY + RARITY * weight[order[first]]) * count
+    weights = (1 - RARITY + RARITY * weight[order[first]]) * (1 + RARITY * np.log(count))
     key = key[first]
     return key & np.uint64((1 << 48) - 1), weights, np.bincount((key >> np.uint64(48)).view(np.int64), minlength=len(texts))
 
