@@ -75,6 +75,17 @@ def normalize_text(text: Column) -> Column:
 
 
 def url_host(link: Column) -> Column:
-    """Lower-cased host of a URL, NULL when it has none or does not parse."""
-    host = F.try_parse_url(link, F.lit("HOST"))
+    """Lower-cased host of a URL, NULL when it has none; the rest of the URL need not be valid."""
+    host = F.regexp_extract(link, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)", 1)
     return F.lower(F.when(host != "", host))
+
+
+def strict_json(text: Column) -> Column:
+    """A JSON text as Variant; NULL when it is not JSON or something follows the value.
+
+    Variant parsing stops after the first value. As the first element of an array whose last is a
+    mark, the text must end where its value does for the mark to be second.
+    """
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"\\u001eend"]')))
+    whole = F.try_variant_get(marked, "$[1]", "string") == "\x1eend"
+    return F.when(whole, F.try_variant_get(marked, "$[0]", "variant"))

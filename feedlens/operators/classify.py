@@ -154,8 +154,9 @@ def lexicon_code(title_label: Column, summary_label: Column) -> Column:
 class OnnxTextClassifier:
     """A pretrained sequence classifier exported to ONNX, with its ``tokenizers`` tokenizer.
 
-    Text is tokenized with truncation to ``max_length`` and padding, the model's logits are
-    turned into probabilities, and each text gets the most probable label with its probability.
+    A text longer than ``max_length`` tokens is read in overlapping windows. The model's logits are
+    turned into probabilities, averaged over a text's windows by their tokens, and each text gets
+    the most probable label with its probability.
     ``labels`` names the model's output classes in order.
     """
 
@@ -163,7 +164,7 @@ class OnnxTextClassifier:
         self.session = session
         self.tokenizer = tokenizer
         self.labels = list(labels)
-        tokenizer.enable_truncation(max_length)
+        tokenizer.enable_truncation(max_length, stride=max_length // 8)
         tokenizer.enable_padding()
         self.inputs = {i.name for i in session.get_inputs()}
 
@@ -178,7 +179,9 @@ class OnnxTextClassifier:
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
         import numpy as np
 
-        encoded = self.tokenizer.encode_batch([t or "" for t in texts])
+        windows = [[e, *e.overflowing] for e in self.tokenizer.encode_batch([t or "" for t in texts])]
+        owner = np.repeat(np.arange(len(texts)), [len(w) for w in windows])
+        encoded = [e for w in windows for e in w]
         feeds = {
             "input_ids": np.array([e.ids for e in encoded], dtype=np.int64),
             "attention_mask": np.array([e.attention_mask for e in encoded], dtype=np.int64),
@@ -186,7 +189,10 @@ class OnnxTextClassifier:
         }
         logits = self.session.run(None, {k: v for k, v in feeds.items() if k in self.inputs})[0]
         shifted = np.exp(logits - logits.max(axis=1, keepdims=True))
-        probs = shifted / shifted.sum(axis=1, keepdims=True)
+        weight = feeds["attention_mask"].sum(axis=1, keepdims=True)
+        probs = np.zeros((len(texts), logits.shape[1]))
+        np.add.at(probs, owner, weight * shifted / shifted.sum(axis=1, keepdims=True))
+        probs /= probs.sum(axis=1, keepdims=True)
         best = probs.argmax(axis=1)
         return [(self.labels[i], float(probs[row, i])) for row, i in enumerate(best)]
 

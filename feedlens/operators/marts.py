@@ -15,7 +15,6 @@ from feedlens.functions.text import (
     url_host,
     whitespace_word_count,
 )
-from feedlens.operators.joins import small_side
 
 DIM_SOURCE_COLUMNS = [
     "source_id", "source_name", "domain", "feed_url", "first_seen", "last_seen", "active_flag",
@@ -127,8 +126,8 @@ def article_events(
     columns at the end.
     """
     carry = carry or []
-    s = small_side(sources.select(F.col("source_name").alias("_sname"), "source_id"))
-    d = small_side(dates.select(F.col("full_date").alias("_day"), "date_key"))
+    s = sources.select(F.col("source_name").alias("_sname"), "source_id")
+    d = dates.select(F.col("full_date").alias("_day"), "date_key")
     joined = (
         articles.join(s, articles["source"] == s["_sname"], "left")
         .join(d, F.to_date(articles["published_at"]) == d["_day"], "left")

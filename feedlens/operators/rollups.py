@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.measures import LABELS, MEASURES, label_counts, pct_or_zero, shares
-from feedlens.operators.joins import small_side
 
 
 def label_rollup(df: DataFrame, keys: Sequence[Column], label: Column) -> DataFrame:
@@ -62,7 +61,7 @@ def report_order(df: DataFrame) -> DataFrame:
 
 def named_source_sentiment(per_source: DataFrame, sources: DataFrame) -> DataFrame:
     """Per-source rows with the source's name attached (NULL when unknown), report-ordered."""
-    names = small_side(sources.select("source_id", "source_name"))
+    names = sources.select("source_id", "source_name")
     joined = per_source.drop("date_source").join(names, "source_id", "left")
     return report_order(
         joined.select("date", "source_id", "source_name", *MEASURES)

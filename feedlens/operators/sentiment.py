@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import LEXICON_TOKEN
-from feedlens.operators.joins import small_side
 
 # Words that negate the sentiment word after them (besides any word ending in n't).
 NEGATORS = ["not", "no", "never"]
@@ -78,8 +77,8 @@ def hit_values(df: DataFrame, key: str, text_cols: Sequence[str], lexicon: DataF
     boosts = lexicon.where(F.col("intensity").isNotNull()).select(
         F.col("word").alias("prev1"), F.col("intensity").cast("decimal(4,3)").alias("intensity")
     )
-    hits = _token_rows(df, key, text_cols).join(small_side(words), "tok").join(
-        small_side(boosts), "prev1", "left"
+    hits = _token_rows(df, key, text_cols).join(words, "tok").join(
+        boosts, "prev1", "left"
     )
     boosted = F.col("polarity") * F.coalesce(F.col("intensity"), F.lit(1).cast("decimal(4,3)"))
     clamped = F.least(F.greatest(boosted, F.lit(-1)), F.lit(1))

@@ -96,10 +96,10 @@ def refresh_cycle(
               lambda df: store.replace("articles", df), "articles"),
         _Step(3, "dim_source",
               lambda: prospective_upsert("dim_source", marts.dim_source(store.read("articles"), as_of), "source_id"),
-              lambda df: store.replace_from_self("dim_source", df), "dim_source"),
+              lambda df: store.replace("dim_source", df), "dim_source"),
         _Step(4, "dim_date",
               lambda: prospective_upsert("dim_date", marts.dim_date(store.read("articles")), "date_key"),
-              lambda df: store.replace_from_self("dim_date", df), "dim_date"),
+              lambda df: store.replace("dim_date", df), "dim_date"),
         _Step(5, "article_events",
               lambda: marts.article_events(store.read("articles"), store.read("dim_source"), store.read("dim_date")),
               lambda df: store.upsert("article_events", df, "event_id", "published_at"), "article_events"),

@@ -29,8 +29,9 @@ def rolling_source_sentiment(spark: SparkSession, root: str) -> DataFrame:
 def load_latency(entries: DataFrame) -> DataFrame:
     """Per source of the first loaded copy: delay from publication to first load.
 
-    Only copies with a readable publish time count (a fallback time equals the load time), and
-    a link's first such copy gives its delay.
+    The delay runs to the first load of any copy of the link. The publish time is that of the
+    first copy where it is readable (a fallback time equals the load time); links without one
+    are left out.
     Delays are in minutes; median and 95th percentile come from a bounded-memory sketch, so a
     source with most of the articles is summarised without holding its rows.
     """
@@ -38,9 +39,10 @@ def load_latency(entries: DataFrame) -> DataFrame:
     # would be pushed below the projection that parses it and repeat the parsing.
     readable = F.col("published_at") != F.col("load_timestamp")
     first = entries.groupBy("link").agg(
-        F.min(F.when(readable, F.struct("load_timestamp", "published_at", "source"))).alias("f")
+        F.min("load_timestamp").alias("loaded"),
+        F.min(F.when(readable, F.struct("load_timestamp", "published_at", "source"))).alias("f"),
     )
-    delay = (F.unix_micros(F.col("f.load_timestamp")) - F.unix_micros(F.col("f.published_at"))) / 60e6
+    delay = (F.unix_micros(F.col("loaded")) - F.unix_micros(F.col("f.published_at"))) / 60e6
     per_link = first.where(F.col("f").isNotNull()).select(
         F.col("f.source").alias("source"), delay.alias("delay_minutes")
     )

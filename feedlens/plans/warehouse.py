@@ -19,7 +19,6 @@ from feedlens.functions.text import event_key
 from feedlens.operators import articles as art
 from feedlens.operators import incremental as inc
 from feedlens.operators import marts, rollups, sentiment
-from feedlens.operators.joins import small_side
 from feedlens.session import configure, materialize
 from feedlens.sources.staging import flatten_entries, staging_payload
 from feedlens.sources.tables import read_table, spread
@@ -237,7 +236,7 @@ def hourly_publish_profile(spark: SparkSession, root: str) -> DataFrame:
 def weekday_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Daily rollup joined to the date dimension and summed per day of week."""
     wh = warehouse(spark, root)
-    days = small_side(wh.dim_date.select(F.col("full_date").alias("date"), "day_of_week", "is_weekend"))
+    days = wh.dim_date.select(F.col("full_date").alias("date"), "day_of_week", "is_weekend")
     counts = [f"{n}_count" for n in LABELS] + ["total_count"]
     agg = wh.daily.join(days, "date").groupBy("day_of_week", "is_weekend").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in counts]

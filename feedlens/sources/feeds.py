@@ -24,11 +24,18 @@ FEED_SCHEMA = (
 )
 _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
+# White space, comments and processing instructions, of any length. Possessive, so that matching
+# neither recurses nor tries again.
+_MISC = r"\s++|<\?.*?\?>|<!--.*?-->"
+
 # Name of the first element after the XML declaration, comments, processing instructions and
-# a document type declaration.
-_ROOT_NAME = (
-    r"^(?:\s|<\?(?:[^?]|\?[^>])*\?>|<!--(?:[^-]|-[^-])*-->|<!DOCTYPE[^>]*>)*<([A-Za-z_][-\w.:]*)"
-)
+# a document type declaration, which may hold declarations in brackets.
+_ROOT_NAME = rf"(?s)^(?:{_MISC}|<!DOCTYPE[^\[>]*+(?:\[[^\]]*+\][^>]*+)?>)*+<([A-Za-z_][-\w.:]*)"
+
+# The end of a feed's root element with anything but comments and the like after it. Comments and
+# CDATA sections may quote such an end.
+_MORE_AFTER_ROOT = rf"(?s)</(?:rss|feed)\s*+>(?:{_MISC})*+(?!\z)"
+_QUOTED = r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->"
 
 REJECT_REASONS = ["no_body", "malformed", "not_a_feed", "http_error"]
 
@@ -49,9 +56,10 @@ def parse_documents(polls: DataFrame, xml_col: str = "xml") -> DataFrame:
     doc = F.from_xml(x, FEED_SCHEMA, _XML_OPTIONS)
     root = F.regexp_extract(x, _ROOT_NAME, 1)
     parsed = polls.withColumn("doc", doc).withColumn("root", root)
+    more = x.rlike(_MORE_AFTER_ROOT) & F.regexp_replace(x, _QUOTED, "").rlike(_MORE_AFTER_ROOT)
     reason = (
         F.when(x.isNull(), F.lit("no_body"))
-        .when(F.col("doc._corrupt_record").isNotNull() | (F.col("root") == ""), F.lit("malformed"))
+        .when(F.col("doc._corrupt_record").isNotNull() | (F.col("root") == "") | more, F.lit("malformed"))
         .when(~F.col("root").isin("rss", "feed"), F.lit("not_a_feed"))
         .when(F.col("http_status") != 200, F.lit("http_error"))
     )

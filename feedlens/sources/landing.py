@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.text import strict_json
 from feedlens.sources.queue import json_kind, message_fields
 
 STAGED_COLUMNS = [
@@ -15,7 +16,7 @@ STAGED_COLUMNS = [
 def parse_files(files: DataFrame) -> DataFrame:
     """Each distinct file once, with its parsed content and kind (``array`` when loadable)."""
     distinct = files.dropDuplicates(["file_name"])
-    v = F.try_parse_json(F.col("content"))
+    v = strict_json(F.col("content"))
     return distinct.select(
         "file_name", "written_at", v.alias("_v"), json_kind(F.col("content"), v).alias("kind")
     )

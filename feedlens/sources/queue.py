@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.text import strict_json
 from feedlens.sources.staging import ENTRY_FIELDS
 
 # A JSON text whose first non-white-space character opens an object or an array.
@@ -35,7 +36,7 @@ def decode(messages: DataFrame, body: str = "body", keep: list[str] | None = Non
     ``keep`` names input columns to carry along.
     """
     keep = keep or []
-    v = F.try_parse_json(F.col(body))
+    v = strict_json(F.col(body))
     parsed = messages.select(*keep, F.col(body), v.alias("_v"))
     ok = parsed.where(json_kind(F.col(body), F.col("_v")) == "object")
     return ok.select(*keep, *message_fields(F.col("_v")))
@@ -43,7 +44,7 @@ def decode(messages: DataFrame, body: str = "body", keep: list[str] | None = Non
 
 def rejects(messages: DataFrame, body: str = "body") -> DataFrame:
     """Messages whose body is not a JSON object: ``invalid_json`` or ``not_object``."""
-    kind = json_kind(F.col(body), F.try_parse_json(F.col(body)))
+    kind = json_kind(F.col(body), strict_json(F.col(body)))
     reason = F.when(kind == "invalid", F.lit("invalid_json")).when(kind != "object", F.lit("not_object"))
     return messages.select("msg_offset", "enqueued_at", reason.alias("reason")).where(
         F.col("reason").isNotNull()

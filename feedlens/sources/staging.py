@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlens.functions.text import strict_json
 from feedlens.functions.feedtime import instant_of, time_fields
 
 # The five fields of a feed entry, in message order.
@@ -24,7 +25,7 @@ def as_variant(payload: Column, dtype: T.DataType) -> Column:
         return payload
     if isinstance(dtype, T.StructType):
         return F.to_variant_object(payload)
-    return F.try_parse_json(payload)
+    return strict_json(payload)
 
 
 def entry_field(payload: Column, name: str) -> Column:

@@ -8,6 +8,8 @@ is still reading.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +25,20 @@ class ParquetStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
+
+    def _file_system(self, path: str):
+        """The Hadoop path and its file system."""
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return p.getFileSystem(conf).exists(p)
+        """Whether the table holds files; an empty partitioned write leaves a folder without any."""
+        p, fs = self._file_system(self.path(name))
+        return fs.exists(p) and any(f.getPath().getName()[0] not in "_." for f in fs.listStatus(p))
 
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame | None:
         """The stored table (partition column dropped), an empty one shaped like ``like``, or None."""
@@ -43,17 +50,22 @@ class ParquetStore:
         return None
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Replace the table in full (the new files are committed by one job)."""
-        df.write.mode("overwrite").parquet(self.path(name))
-
-    def replace_from_self(self, name: str, df: DataFrame) -> None:
-        """Replace a table with content computed from itself, via a scratch copy (written
-        directly when the table does not exist yet)."""
-        if not self.exists(name):
-            self.replace(name, df)
-            return
-        with Scratch(self.spark) as scratch:
-            self.replace(name, scratch.materialize(df, f"{name}-next"))
+        """Replace the table in full, also with content computed from itself.
+
+        The new version is written beside the old one and takes its place by renaming, so a
+        failed write leaves the old table as it was. The old version is then removed if this
+        store wrote it; one that it found stays beside the table as ``<name>.previous-<id>``.
+        """
+        next_, previous = (f"{self.path(name)}.{kind}-{uuid.uuid4().hex}" for kind in ("next", "previous"))
+        df.write.parquet(next_)
+        table, fs = self._file_system(self.path(name))
+        if fs.exists(table) and not fs.rename(table, self._file_system(previous)[0]):
+            raise OSError(f"could not move the old version of {name}")
+        if not fs.rename(self._file_system(next_)[0], table):
+            raise OSError(f"could not put the new version of {name} in place; the old one is {previous}")
+        if name in self._written and fs.exists(self._file_system(previous)[0]):
+            fs.delete(self._file_system(previous)[0], True)
+        self._written.add(name)
 
     def upsert(self, name: str, updates: DataFrame, key: str, date_col: str | None = None) -> None:
         """Matching keys are updated, new keys inserted, nothing deleted.
@@ -73,7 +85,7 @@ class ParquetStore:
             self._write_by(updates, partition, name, "overwrite")
             return
         if partition is None:
-            self.replace_from_self(name, inc.upsert(stored, updates, key))
+            self.replace(name, inc.upsert(stored, updates, key))
             return
         stored_p = self.spark.read.parquet(self.path(name))
         touched = updates.select(partition.alias("_p")).distinct()

@@ -1,4 +1,4 @@
-"""Reading the input tables and replacing output tables."""
+"""Reading the input tables."""
 
 from __future__ import annotations
 
@@ -10,18 +10,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` in full with ``df``.
-
-    Spark writes the new files and commits them as one job, so readers never see an empty table
-    between the truncate and the load.
-    """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a batch input read in fewer partitions than the cluster has cores.
 

@@ -65,11 +65,11 @@ def _apply(store: ParquetStore, batch: DataFrame, lexicon: DataFrame, as_of, mat
     stored_sources = store.read("dim_source")
     if stored_sources is not None:
         fresh_sources = marts.merge_sources(stored_sources, fresh_sources, as_of)
-    store.replace_from_self("dim_source", fresh_sources)
+    store.replace("dim_source", fresh_sources)
     days = marts.dim_date(changed)
     stored_days = store.read("dim_date")
     all_days = days if stored_days is None else stored_days.unionByName(days).distinct()
-    store.replace_from_self("dim_date", all_days)
+    store.replace("dim_date", all_days)
 
     events = materialize(
         marts.article_events(changed, store.read("dim_source"), store.read("dim_date")), "batch-events"
