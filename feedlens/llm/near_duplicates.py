@@ -25,8 +25,14 @@ SHINGLE = 5
 SIMILAR = 0.8
 #: Of two documents that are 0.8 similar, one in 5,000 pairs shares none of the bands.
 BANDS, ROWS = 12, 3
-#: Leaders that a bucket's members are compared with, one after the other, until one is similar.
-ROUNDS = 3
+#: Members of a bucket whose sketches one task compares with as many others at a time.
+BLOCK = 2048
+#: Equal samples from which a pair is verified. Of two documents that are 0.8 similar, one in 2,500 pairs has fewer.
+ALIKE = 20
+#: Shingles are also dealt into this many cells by hash, and a sketch keeps one byte of each cell's least.
+PLACES = 256
+#: Share of equal cells from which a pair is verified: four standard deviations below ``SIMILAR``.
+CLOSE = 0.7
 #: Word frequencies are counted in this many cells by a hash of the word, so their table never grows.
 CELLS = 1 << 14
 #: Sets of random variables that the sampler draws from.
@@ -124,8 +130,8 @@ class Sampler:
         return out
 
 
-def bands(text: Column | str, rarity: np.ndarray) -> Column:
-    """The band keys of each whole text as ``array<bigint>``; none for a text without words."""
+def signature(text: Column | str, rarity: np.ndarray) -> Column:
+    """The keys of each whole text's ``bands`` and a ``sketch``, one byte for each sample and cell; no keys without words."""
 
     def setup():
         sampler = Sampler()
@@ -134,78 +140,137 @@ def bands(text: Column | str, rarity: np.ndarray) -> Column:
             shingles, weights, sizes = weighted_shingles(texts, rarity)
             full = np.flatnonzero(sizes)
             rows: list[np.ndarray | list] = [[]] * len(texts)
+            sketches = [b""] * len(texts)
             if len(full):
                 drawn = sampler.draw(shingles, weights, (np.cumsum(sizes) - sizes)[full])
                 keys = np.zeros((len(full), BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
                 for r in range(ROWS):
                     keys = (keys ^ drawn[:, r::ROWS]) * MIX
                     keys ^= keys >> np.uint64(31)
-                for k, row in zip(full, keys.view(np.int64)):
-                    rows[k] = row
-            return pa.array(rows, pa.list_(pa.int64()))
+                cells = np.repeat(np.arange(len(texts)), sizes) * PLACES + (shingles * np.uint64(PLACES) >> np.uint64(48)).view(np.int64)
+                least = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))  # shingles are sorted within a text
+                places = np.zeros((len(texts), PLACES), np.uint8)
+                places.reshape(-1)[cells[least]] = shingles[least] % np.uint64(255) + np.uint64(1)
+                sketch = np.hstack([(drawn * MIX >> np.uint64(56)).astype(np.uint8), places[full]])
+                for k, row, one in zip(full, keys.view(np.int64), sketch):
+                    rows[k], sketches[k] = row, one.tobytes()
+            return pa.StructArray.from_arrays([pa.array(rows, pa.list_(pa.int64())), pa.array(sketches, pa.binary())], ["bands", "sketch"])
 
         return work
 
-    return text_function(setup, "array<bigint>")(text)
+    return text_function(setup, "struct<bands: array<bigint>, sketch: binary>")(text)
 
 
 def _similar(a: Column | str, b: Column | str, rarity: np.ndarray) -> Column:
+    def judge(left: list[str], right: list[str]) -> list[bool]:
+        texts = list(dict.fromkeys(left + right))  # a text mostly occurs in many pairs
+        shingles, weights, sizes = weighted_shingles(texts, rarity)
+        cuts = np.cumsum(sizes)[:-1]
+        known = dict(zip(texts, zip(np.split(shingles, cuts), np.split(weights, cuts))))
+        return [similarity(known[x], known[y]) >= SIMILAR for x, y in zip(left, right)]
+
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        before, known = None, None
         for left, right in batches:
-            out = []
-            for x, y in zip(left, right):
-                x = x.as_py()
-                if x != before:  # rows of one leader mostly follow each other
-                    before, known = x, weighted_shingles([x], rarity)
-                out.append(similarity(known, weighted_shingles([y.as_py()], rarity)) >= SIMILAR)
+            out: list[bool] = []
+            for part in slices(left):
+                for few in slices(right.slice(len(out), len(part))):
+                    out += judge(left.slice(len(out), len(few)).to_pylist(), few.to_pylist())
             yield pa.array(out, pa.bool_())
 
     run.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "boolean").asNondeterministic()(a, b)
 
 
+def _verify(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """The pairs ``a``, ``b`` of digests with the column ``similar``, judged on the whole texts."""
+    sides = pairs.join(texts.select(F.col("digest").alias("a"), F.col("text").alias("a_text")), "a")
+    sides = sides.join(texts.select(F.col("digest").alias("b"), F.col("text").alias("b_text")), "b")
+    return materialize(sides.select("a", "b", _similar("a_text", "b_text", rarity).alias("similar")), "links")
+
+
+def _look_alike(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Places of the ``others`` with ``ALIKE`` equal samples and a share of ``CLOSE`` equal cells."""
+    samples = BANDS * ROWS
+    near = np.flatnonzero(np.count_nonzero(others[:, :samples] == sketch[:samples], axis=1) >= ALIKE)
+    cells, own = others[near, samples:], sketch[samples:]
+    equal = np.count_nonzero((cells == own) & (own > 0), axis=1)
+    return near[equal >= CLOSE * np.count_nonzero(cells | own, axis=1)]
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs between two blocks of a bucket that look alike but have no common class yet."""
+    for batch in batches:
+        found: tuple[list[str], list[str]] = ([], [])
+        for left, right in zip(batch["left"], batch["right"]):
+            sides = []
+            for block in (left.values, right.values):
+                sketches = np.frombuffer(b"".join(block.field("sketch").to_pylist()), np.uint8)
+                sides.append((block.field("digest").to_pylist(), block.field("class_id").to_numpy(), sketches.reshape(len(block), -1)))
+            (a, a_class, a_sketch), (b, b_class, b_sketch) = sides
+            for one in np.unique(a_class):
+                x, y = np.flatnonzero(a_class == one), np.flatnonzero(b_class != one)
+                if len(x) <= len(y):
+                    pairs = [(i, j) for i in x for j in y[_look_alike(a_sketch[i], b_sketch[y])]]
+                else:
+                    pairs = [(i, j) for j in y for i in x[_look_alike(b_sketch[j], a_sketch[x])]]
+                found[0].extend(a[i] for i, _ in pairs)
+                found[1].extend(b[j] for _, j in pairs)
+        yield pa.record_batch([pa.array(side, pa.string()) for side in found], ["a", "b"])
+
+
+def _across_classes(members: DataFrame, classes: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of digests that share a bucket and look alike, but are in different classes.
+
+    Buckets are cut into blocks of about ``BLOCK`` members, and each task takes two blocks of one
+    bucket, so neither a task nor the rows between tasks grow with the largest bucket's pairs.
+    """
+    members = members.join(classes, "digest")
+    mixed = members.groupBy("band").agg(F.count("*").alias("n"), F.min("class_id").alias("least"), F.max("class_id").alias("most"))
+    members = members.join(mixed.where("least != most").select("band", "n"), "band")
+    members = members.join(sketches, "digest")
+    block = F.pmod(F.xxhash64("digest"), F.ceil(F.col("n") / BLOCK)).alias("block")
+    blocks = members.groupBy("band", block).agg(F.collect_list(F.struct("digest", "class_id", "sketch")).alias("left"))
+    blocks = materialize(blocks, "blocks")
+    others = blocks.withColumnsRenamed({"block": "other", "left": "right"})
+    found = blocks.join(others, "band").where("block <= other").select("left", "right").mapInArrow(_alike, "a string, b string")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id among the document and all it is linked to.
 
     Equal texts, null counting as empty, are one class whatever their length; other texts are
-    linked by a similarity of ``SIMILAR``. In each bucket the texts are compared with its leader,
-    the one that most other buckets of the same texts share, as the original of many edited
-    copies does. Those unlike it go on with a leader of their own, ``ROUNDS`` times at most: a
-    bucket of any size costs its members a few comparisons each and never makes all pairs. Two
-    similar texts stay apart only if none of their up to ``BANDS * ROWS`` shared leaders joins
-    them, which happens among the remoter copies of a large group.
+    linked by a similarity of ``SIMILAR``. In each bucket the texts are first compared with its
+    leader, the one that most other buckets of the same texts share, as the original of many edited
+    copies does. That joins most of a large group at little cost. Then all pairs of a bucket
+    that are still in different classes are compared by their sketches, and those alike are verified,
+    so no link between two classes is left out for the size of a bucket.
     Rows without an id are left out. An id that occurs with several texts gets its smallest class.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
     rarity = word_rarity(docs)
-    signed = docs.select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"), bands("text", rarity).alias("bands"))
-    signed = materialize(signed, "signatures")
-    first = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
+    signed = docs.select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"), signature("text", rarity).alias("signature"))
+    signed = materialize(signed.select("doc_id", "digest", "signature.*"), "signatures")
+    first = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+    names = first.select("digest", "first")
     buckets = first.select("digest", F.explode("bands").alias("band"))
     sizes = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = buckets.join(sizes, "band")
     known = members.groupBy("digest").agg(F.sum("n").alias("weight"))
-    members = materialize(members.join(known, "digest").select("band", "digest", F.struct("weight", "digest").alias("rank")), "buckets")
+    members = materialize(members.join(known, "digest").select("band", "digest", "weight"), "buckets")
     texts = docs.withColumn("digest", F.md5(F.col("text").cast("binary"))).join(members.select("digest").distinct(), "digest", "left_semi")
     texts = materialize(texts.groupBy("digest").agg(F.first("text").alias("text")), "bucket-texts")
-    links = None
-    for _ in range(ROUNDS):
-        leaders = members.groupBy("band").agg(F.max("rank")["digest"].alias("leader"), F.count("*").alias("n")).where("n > 1")
-        led = members.join(leaders, "band").where("digest != leader").select("band", "digest", "leader", "rank")
-        pairs = led.select("leader", "digest").distinct()
-        pairs = pairs.join(texts.select(F.col("digest").alias("leader"), F.col("text").alias("leader_text")), "leader").join(texts, "digest")
-        found = materialize(pairs.select("leader", "digest", _similar("leader_text", "text", rarity).alias("similar")).where("similar").select("leader", "digest"), "links")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        members = materialize(led.join(found, ["leader", "digest"], "left_anti").select("band", "digest", "rank"), "buckets")
-    ids = signed.select("doc_id", "digest").join(first.select("digest", "first"), "digest")
-    if links is not None:
-        named = first.select("digest", "first")
-        ends = links.join(named.withColumnsRenamed({"digest": "leader", "first": "a"}), "leader").join(named.withColumnRenamed("first", "b"), "digest")
-        linked = components(ends.select("a", "b").where("a != b"))
-        ids = ids.join(linked, F.col("first") == F.col("node"), "left").select("doc_id", F.coalesce("component", "first").alias("class_id"))
-    else:
-        ids = ids.select("doc_id", F.col("first").alias("class_id"))
-    return ids.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+
+    def classes(links: DataFrame) -> DataFrame:
+        ends = links.join(names.withColumnsRenamed({"digest": "a", "first": "x"}), "a").join(names.withColumnsRenamed({"digest": "b", "first": "y"}), "b")
+        linked = components(ends.where("x != y").select(F.col("x").alias("a"), F.col("y").alias("b")))
+        return names.join(linked, F.col("first") == F.col("node"), "left").select("digest", F.coalesce("component", "first").alias("class_id"))
+
+    leaders = members.groupBy("band").agg(F.max(F.struct("weight", "digest"))["digest"].alias("a"))
+    led = members.join(leaders, "band").where("digest != a").select("a", F.col("digest").alias("b")).distinct()
+    compared = _verify(led, texts, rarity)
+    links = compared.where("similar").select("a", "b")
+    done = compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = _across_classes(members.select("band", "digest"), classes(links), first.select("digest", "sketch")).join(done, ["a", "b"], "left_anti")
+    links = links.union(_verify(rest, texts, rarity).where("similar").select("a", "b"))
+    return signed.select("doc_id", "digest").join(classes(links), "digest").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
