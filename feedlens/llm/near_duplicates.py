@@ -198,14 +198,18 @@ def _look_alike(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs between two blocks of a bucket that look alike but have no common class yet."""
+    """Pairs between two blocks of a bucket that look alike but have no common class yet.
+
+    A pair that shares several buckets comes from the first of its common bands only.
+    """
     for batch in batches:
         found: tuple[list[str], list[str]] = ([], [])
-        for left, right in zip(batch["left"], batch["right"]):
-            sides = []
+        for band, left, right in zip(batch["band"].to_pylist(), batch["left"], batch["right"]):
+            sides, keys = [], []
             for block in (left.values, right.values):
                 sketches = np.frombuffer(b"".join(block.field("sketch").to_pylist()), np.uint8)
                 sides.append((block.field("digest").to_pylist(), block.field("class_id").to_numpy(), sketches.reshape(len(block), -1)))
+                keys.append(block.field("bands").flatten().to_numpy().reshape(len(block), -1))
             (a, a_class, a_sketch), (b, b_class, b_sketch) = sides
             for one in np.unique(a_class):
                 x, y = np.flatnonzero(a_class == one), np.flatnonzero(b_class != one)
@@ -213,8 +217,12 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pairs = [(i, j) for i in x for j in y[_look_alike(a_sketch[i], b_sketch[y])]]
                 else:
                     pairs = [(i, j) for j in y for i in x[_look_alike(b_sketch[j], a_sketch[x])]]
-                found[0].extend(a[i] for i, _ in pairs)
-                found[1].extend(b[j] for _, j in pairs)
+                if pairs:
+                    i, j = np.array(pairs).T
+                    common = np.argmax(keys[0][i] == keys[1][j], axis=1)
+                    here = keys[0][i, common] == band
+                    found[0].extend(a[k] for k in i[here])
+                    found[1].extend(b[k] for k in j[here])
         yield pa.record_batch([pa.array(side, pa.string()) for side in found], ["a", "b"])
 
 
@@ -229,10 +237,10 @@ def _across_classes(members: DataFrame, classes: DataFrame, sketches: DataFrame)
     members = members.join(mixed.where("least != most").select("band", "n"), "band")
     members = members.join(sketches, "digest")
     block = F.pmod(F.xxhash64("digest"), F.ceil(F.col("n") / BLOCK)).alias("block")
-    blocks = members.groupBy("band", block).agg(F.collect_list(F.struct("digest", "class_id", "sketch")).alias("left"))
+    blocks = members.groupBy("band", block).agg(F.collect_list(F.struct("digest", "class_id", "bands", "sketch")).alias("left"))
     blocks = materialize(blocks, "blocks")
     others = blocks.withColumnsRenamed({"block": "other", "left": "right"})
-    found = blocks.join(others, "band").where("block <= other").select("left", "right").mapInArrow(_alike, "a string, b string")
+    found = blocks.join(others, "band").where("block <= other").select("band", "left", "right").mapInArrow(_alike, "a string, b string")
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -271,6 +279,6 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     compared = _verify(led, texts, rarity)
     links = compared.where("similar").select("a", "b")
     done = compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = _across_classes(members.select("band", "digest"), classes(links), first.select("digest", "sketch")).join(done, ["a", "b"], "left_anti")
+    rest = _across_classes(members.select("band", "digest"), classes(links), first.select("digest", "bands", "sketch")).join(done, ["a", "b"], "left_anti")
     links = links.union(_verify(rest, texts, rarity).where("similar").select("a", "b"))
     return signed.select("doc_id", "digest").join(classes(links), "digest").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
