@@ -11,7 +11,7 @@ from feedlens.operators import marts, polls
 from feedlens.plans.warehouse import AS_OF, Warehouse
 from feedlens.session import configure, materialize
 from feedlens.sources import feeds, landing, queue
-from feedlens.sources.staging import ENTRY_FIELDS, staging_rows
+from feedlens.sources.staging import flatten_entries, ENTRY_FIELDS, staging_rows
 from feedlens.sources.tables import read_table, spread
 
 
@@ -150,3 +150,25 @@ def feeds_to_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily title sentiment from fetched feeds: publish new entries, stage, clean, score, roll up."""
     msgs = _messages(spark, root)
     return _daily_from(staging_rows(msgs, "msg_id", "fetched_at"), spark, root)
+
+
+def lost_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Queue links that are missing from the landing files or from staging, with the message to replay."""
+    configure(spark)
+    delivered = queue.decode(spread(read_table(spark, root, "queue_messages")), keep=["msg_offset", "enqueued_at"])
+    staged = flatten_entries(spread(read_table(spark, root, "rss_staging")))
+    return missing_links(delivered, load_landing(spark, root), staged)
+
+
+def missing_links(delivered: DataFrame, landed: DataFrame, staged: DataFrame) -> DataFrame:
+    """Each delivered link that did not reach both tables: its first message and number of deliveries.
+
+    Links are compared as exact text; messages without a link are left out.
+    """
+    links = delivered.where("link is not null").groupBy("link").agg(
+        F.min(F.struct("msg_offset", "enqueued_at")).alias("first"), F.count(F.lit(1)).alias("deliveries")
+    )
+    for name, rows in (("landed", landed), ("staged", staged)):
+        links = links.join(rows.select("link").distinct().withColumn(name, F.lit(True)), "link", "left")
+    reached = [F.coalesce(name, F.lit(False)).alias(name) for name in ("landed", "staged")]
+    return links.select("link", "first.*", "deliveries", *reached).where("not (landed and staged)")
