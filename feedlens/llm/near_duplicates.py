@@ -30,9 +30,9 @@ BLOCK = 2048
 #: Equal samples from which a pair is verified. Of two documents that are 0.8 similar, one in 2,500 pairs has fewer.
 ALIKE = 20
 #: Shingles are also dealt into this many cells by hash, and a sketch keeps one byte of each cell's least.
-PLACES = 256
+PLACES = 1024
 #: Share of equal cells from which a pair is verified: four standard deviations below ``SIMILAR``.
-CLOSE = 0.7
+CLOSE = 0.75
 #: Word frequencies are counted in this many cells by a hash of the word, so their table never grows.
 CELLS = 1 << 14
 #: Sets of random variables that the sampler draws from.
