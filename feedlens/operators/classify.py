@@ -9,6 +9,8 @@ Arrow batches and is scored in chunks of ``batch_size``.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import math
 from collections.abc import Callable, Iterator
 
@@ -125,7 +127,9 @@ def article_predictions(
     computed per partition before one merge).
     """
     if limit is not None:
-        features = features.orderBy("event_id").limit(limit)
+        # The limit leaves one partition; the model runs on all cores again.
+        cores = features.sparkSession.sparkContext.defaultParallelism
+        features = features.orderBy("event_id").limit(limit).repartition(cores)
     text = normalize_text(model_text(F.col("title"), F.col("summary")))
     scored = features.withColumn("_p", classify(text, make_model, batch_size))
     return scored.select(
@@ -160,21 +164,25 @@ class OnnxTextClassifier:
     ``labels`` names the model's output classes in order.
     """
 
-    def __init__(self, session, tokenizer, labels=("NEGATIVE", "POSITIVE"), max_length: int = 512):
+    def __init__(self, session, tokenizer, labels=("NEGATIVE", "POSITIVE"), max_length: int = 512, pad_id: int = 0):
         self.session = session
         self.tokenizer = tokenizer
         self.labels = list(labels)
         tokenizer.enable_truncation(max_length, stride=max_length // 8)
-        tokenizer.enable_padding()
+        tokenizer.enable_padding(pad_id=pad_id)
         self.inputs = {i.name for i in session.get_inputs()}
 
     @classmethod
-    def load(cls, model_path: str, tokenizer_path: str, labels=("NEGATIVE", "POSITIVE"), max_length: int = 512):
+    def load(cls, files: dict[str, bytes]):
+        """The model of the files ``model.onnx``, ``tokenizer.json`` and ``config.json``."""
         import onnxruntime
         from tokenizers import Tokenizer
 
-        session = onnxruntime.InferenceSession(model_path, providers=["CPUExecutionProvider"])
-        return cls(session, Tokenizer.from_file(tokenizer_path), labels, max_length)
+        config = json.loads(files["config.json"])
+        labels = [config["id2label"][str(i)] for i in range(len(config["id2label"]))]
+        session = onnxruntime.InferenceSession(files["model.onnx"], providers=["CPUExecutionProvider"])
+        tokenizer = Tokenizer.from_str(files["tokenizer.json"].decode())
+        return cls(session, tokenizer, labels, config["max_position_embeddings"], config["pad_token_id"])
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
         import numpy as np
@@ -197,11 +205,11 @@ class OnnxTextClassifier:
         return [(self.labels[i], float(probs[row, i])) for row, i in enumerate(best)]
 
 
-def onnx_factory(model_path: str, tokenizer_path: str, labels=("NEGATIVE", "POSITIVE"), max_length: int = 512):
-    """A factory loading an ONNX classifier and its tokenizer once per worker."""
+def onnx_factory(files: dict[str, bytes]):
+    """A factory loading an exported classifier from its files' contents, once per worker."""
 
     def make() -> OnnxTextClassifier:
-        return OnnxTextClassifier.load(model_path, tokenizer_path, labels, max_length)
+        return OnnxTextClassifier.load(files)
 
-    make.cache_key = ("onnx", model_path, tokenizer_path, tuple(labels), max_length)
+    make.cache_key = ("onnx", *sorted((name, hashlib.sha256(content).hexdigest()) for name, content in files.items()))
     return make

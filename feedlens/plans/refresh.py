@@ -198,6 +198,13 @@ def replay_recompute(staging: DataFrame, lexicon: DataFrame) -> DataFrame:
     return rollups.daily_sentiment(scored)
 
 
+def replay_source_names(staging: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Title sentiment per day and source name after daily batches with upserted events."""
+    scored = sentiment.title_sentiment(marts.article_features(recompute_events(staging)), lexicon)
+    sources = marts.dim_source(flatten_entries(staging), AS_OF)
+    return rollups.source_name_sentiment(rollups.named_source_sentiment(rollups.source_sentiment(scored), sources))
+
+
 def replay_append_above(staging: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The daily table after daily batches with insert-only features and append-above days.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.measures import pct
 from feedlens.operators import classify, rollups
 from feedlens.plans.warehouse import warehouse
+from feedlens.sources.tables import read_table
 
 # Rows of the capped manual scoring run.
 MANUAL_RUN_ROWS = 5000
@@ -53,19 +54,11 @@ def scorer_agreement(spark: SparkSession, root: str) -> DataFrame:
     return agg.select("date", "articles", "agree", pct(F.col("agree"), F.col("articles")).alias("agree_pct"))
 
 
-def pretrained_predictions(
-    spark: SparkSession,
-    root: str,
-    model_path: str,
-    tokenizer_path: str,
-    labels=("NEGATIVE", "POSITIVE"),
-    batch_size: int = 16,
-) -> DataFrame:
-    """Predictions of an exported pretrained transformer for every article's normalised text.
+def score_with_pretrained_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions of the exported transformer in ``sentiment_model`` for every article's whole text.
 
-    The model and tokenizer files must be readable from every worker (shared storage); each
-    worker loads them once and scores Arrow batches in chunks of ``batch_size``.
+    The table holds the model's files. They are read by Spark and sent to the workers, which each
+    load the model once, so it has to fit into one worker's memory.
     """
-    wh = warehouse(spark, root, scored=False)
-    make = classify.onnx_factory(model_path, tokenizer_path, labels)
-    return classify.article_predictions(wh.features, make, batch_size=batch_size)
+    files = {r.file_name: bytes(r.content) for r in read_table(spark, root, "sentiment_model").collect()}
+    return classify.article_predictions(warehouse(spark, root, scored=False).features, classify.onnx_factory(files))

@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.plans.refresh import replay_source_names
 from feedlens.session import configure
 from feedlens.sources import feeds, landing, queue
 from feedlens.sources.staging import ENTRY_FIELDS
+from feedlens.sources.tables import read_table
 from feedlens.streaming.streams import Sink, drain, first_seen, first_seen_within, run_to_files, table_stream
 
 LANDED_SCHEMA = (
-    "msg_id string, title string, summary string, link string, published string, source string, "
-    "ingest_date string"
+    "msg_id string, rss_entry struct<title: string, summary: string, link: string, published: string, "
+    "source: string>, enqueued_at string, ingest_date string"
 )
 
 # How long the bounded first-seen filter remembers a link, in enqueue time.
@@ -40,11 +42,10 @@ def first_seen_links(
     configure(spark)
     stream = queue.decode(table_stream(spark, source, max_files), keep=["msg_offset", "enqueued_at"])
     if horizon:
-        kept = first_seen_within(stream, "link", "enqueued_at", horizon)
+        drain(first_seen_within(stream.select("link", "enqueued_at", "msg_offset"), sink, "link", "enqueued_at", horizon))
     else:
-        kept = first_seen(stream, "link")
-    drain(run_to_files(kept.select("link", "msg_offset"), sink))
-    return spark.read.parquet(sink.path)
+        drain(run_to_files(first_seen(stream, "link").select("link", "msg_offset"), sink))
+    return spark.read.parquet(sink.path).select("link", "msg_offset")
 
 
 def stream_first_seen(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +54,7 @@ def stream_first_seen(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_first_seen_horizon(spark: SparkSession, root: str) -> DataFrame:
-    """Links passed on the first time within a horizon of enqueue time; state stays bounded."""
+    """Links passed on unless they were passed within a horizon of enqueue time before."""
     return first_seen_links(
         spark, _path(root, "queue_messages"), Sink.fresh(spark, "first-seen-horizon"), FIRST_SEEN_HORIZON
     )
@@ -77,7 +78,10 @@ def start_landing(
     configure(spark)
     stream = table_stream(spark, source, max_files)
     decoded = queue.decode(stream, keep=["enqueued_at"]).select(
-        "msg_id", *ENTRY_FIELDS, F.date_format("enqueued_at", "yyyy-MM-dd").alias("ingest_date")
+        "msg_id",
+        F.struct(*ENTRY_FIELDS).alias("rss_entry"),
+        F.date_format("enqueued_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("enqueued_at"),
+        F.date_format("enqueued_at", "yyyy-MM-dd").alias("ingest_date"),
     )
     landed = run_to_files(
         decoded, sink, fmt="json", partition_by=["ingest_date"],
@@ -103,7 +107,38 @@ def land_messages(spark: SparkSession, root: str) -> DataFrame:
     landed = land(
         spark, _path(root, "queue_messages"), Sink.fresh(spark, "landing"), Sink.fresh(spark, "queue-quarantine")
     )
-    return landed.select("ingest_date", "msg_id", *ENTRY_FIELDS)
+    return landed.select("ingest_date", "msg_id", "rss_entry.*")
+
+
+def stage_landed(spark: SparkSession, landed: str, sink: Sink, max_files: int | None = None) -> DataFrame:
+    """Load the messages landed under the folder ``landed`` into staging, each file once.
+
+    A staging row has the message's ``id``, its payload ``rss_entry`` as JSON text and, as load
+    time, the time at which it entered the queue.
+    """
+    configure(spark)
+    reader = spark.readStream.schema(LANDED_SCHEMA)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    rows = reader.json(landed).select(
+        F.col("msg_id").alias("id"),
+        F.to_json("rss_entry", {"ignoreNullFields": "false"}).alias("rss_entry"),
+        F.col("enqueued_at").cast("timestamp").alias("load_timestamp"),
+    )
+    drain(run_to_files(rows, sink))
+    return spark.read.parquet(sink.path)
+
+
+def queue_to_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Daily title sentiment per source name, from the queue through landing and staging.
+
+    The landing and staging streams run one after the other from their checkpoints; the warehouse
+    is then refreshed in batches of one UTC load day, replayed as one plan.
+    """
+    landed = Sink.fresh(spark, "landing")
+    land(spark, _path(root, "queue_messages"), landed, Sink.fresh(spark, "queue-quarantine"))
+    staging = stage_landed(spark, landed.path, Sink.fresh(spark, "staging"))
+    return replay_source_names(staging, read_table(spark, root, "lexicon"))
 
 
 def load_landing_stream(

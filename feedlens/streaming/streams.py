@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.session import scratch_path
@@ -89,9 +91,40 @@ def first_seen(stream: DataFrame, key: str = "link") -> DataFrame:
     return stream.dropDuplicates([key])
 
 
-def first_seen_within(stream: DataFrame, key: str, event_time: str, horizon: str) -> DataFrame:
-    """First-seen filter whose state forgets values older than ``horizon`` of event time.
+def first_seen_within(
+    stream: DataFrame, sink: Sink, key: str, event_time: str, horizon: str, available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Write each key value unless it was written within ``horizon`` of event time before.
 
-    State stays bounded; a value re-arriving after the horizon passes again.
+    The sink's own rows are the memory: a micro-batch is compared with those not older than its
+    oldest row less the horizon, so what is read stays bounded, and a row that arrives late is
+    judged like any other. Of a key's copies in one micro-batch the earliest counts. A batch takes
+    its place by renaming, and one that is replayed after a failure is not written again.
     """
-    return stream.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark([key])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        folder, target, part = path(sink.path), path(f"{sink.path}/batch={batch_id}"), f"{sink.path}/_part-{uuid.uuid4().hex}"
+        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(target):
+            return
+        rest = [event_time, *(c for c in batch.columns if c not in (key, event_time))]
+        new = batch.groupBy(key).agg(F.min(F.struct(*rest)).alias("_row")).select(key, "_row.*").persist()
+        oldest = new.agg(F.min(F.unix_micros(event_time))).first()[0]
+        if oldest is not None:
+            fresh, span = new, F.expr(f"interval {horizon}")
+            if fs.exists(folder) and any(f.getPath().getName().startswith("batch=") for f in fs.listStatus(folder)):
+                seen = spark.read.parquet(sink.path).select(F.col(key).alias("_key"), F.col(event_time).alias("_at"))
+                seen = seen.where(F.col("_at") > F.timestamp_micros(F.lit(oldest)) - span)
+                again = new[key].eqNullSafe(seen["_key"]) & (seen["_at"] > new[event_time] - span)
+                fresh = new.join(seen, again, "left_anti")
+            fresh.write.parquet(part)
+            if not fs.rename(path(part), target):
+                raise OSError(f"could not put batch {batch_id} in place")
+        new.unpersist()
+
+    writer = stream.writeStream.option("checkpointLocation", sink.checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators import classify
+from feedlens.plans import scoring, warehouse
 from feedlens.session import scratch_path
 
 
@@ -77,3 +78,20 @@ def test_onnx_classifier_maps_logits_to_labels():
     (l1, p1), (l2, p2) = model.predict(["good", "good good good good good"])
     assert l1 == "NEGATIVE" and p1 == pytest.approx(1 / (1 + math.exp(-2)))
     assert l2 == "POSITIVE" and p2 == pytest.approx(1 / (1 + math.exp(-2)))
+
+
+def test_exported_model_reads_texts_beyond_its_window(spark, sf0001):
+    files = {r.file_name: bytes(r.content) for r in spark.read.parquet(f"{sf0001}/sentiment_model.parquet").collect()}
+    model = classify.onnx_factory(files)()
+    texts = ["", "good news", "good news " * 2000]
+    together = model.predict(texts)
+    assert {label for label, _ in together} <= {"NEGATIVE", "POSITIVE"}
+    for text, (label, score) in zip(texts, together):
+        alone = model.predict([text])[0]
+        assert alone[0] == label and alone[1] == pytest.approx(score, abs=1e-5)
+
+
+def test_exported_model_scores_every_article(spark, sf0001):
+    scored = scoring.score_with_pretrained_model(spark, sf0001)
+    features = warehouse.build_article_features(spark, sf0001)
+    assert scored.where("abs(predicted_label) = 1 and confidence between 0.5 and 1").count() == features.count()

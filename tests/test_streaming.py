@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from feedlens.plans import refresh
 from feedlens.session import scratch_path
+from feedlens.sources import queue
+from feedlens.sources.staging import staging_rows
 from feedlens.sources.store import ParquetStore
 from feedlens.streaming import jobs
 from feedlens.streaming import refresh as stream_refresh
@@ -167,6 +169,42 @@ def test_first_seen_horizon_forgets_old_links(spark):
     assert got == [("a", 0), ("a", 5), ("b", 2), ("c", 3), ("d", 4)]
 
 
+def test_first_seen_horizon_keeps_late_links_and_resumes(spark):
+    def message(offset, link, day):
+        t = dt.datetime(2025, 10, 1, tzinfo=UTC) + dt.timedelta(days=day)
+        return [(offset, t, json.dumps({"msg_id": str(offset), "rss_entry": {"link": link}}))]
+
+    src, sink = scratch_path(spark, "queue-src"), Sink.fresh(spark, "horizon")
+    # "late" is new, though enqueued weeks before the newest message; the others come again in time.
+    for part in ([("a", 0), ("b", 40), (None, 41)], [("late", 5), ("b", 42), (None, 43), ("late", 6)]):
+        for link, day in part:
+            _append_file(spark, src, message(day, link, day), QUEUE_SCHEMA)
+        out = jobs.first_seen_links(spark, src, sink, horizon="7 days", max_files=1)
+    assert sorted(r.msg_offset for r in out.collect()) == [0, 5, 40, 41]
+
+
+def test_queue_reaches_staging_through_landing(spark):
+    src = scratch_path(spark, "queue-src")
+    landed, quarantine, staged = (Sink.fresh(spark, n) for n in ("landing", "quarantine", "staging"))
+    for start, links in ((0, ["a", "b", None]), (3, ["a", "c"])):
+        _append_file(spark, src, _queue_rows(start, links), QUEUE_SCHEMA)
+        jobs.land(spark, src, landed, quarantine)
+        rows = jobs.stage_landed(spark, landed.path, staged).orderBy("load_timestamp").collect()
+    assert [(r.id, json.loads(r.rss_entry)["link"]) for r in rows] == [("0", "a"), ("1", "b"), ("2", None), ("3", "a"), ("4", "c")]
+    assert rows[0].rss_entry == '{"title":"t","summary":null,"link":"a","published":null,"source":"s"}'
+
+
+def test_queue_to_reports_adds_up_to_the_daily_replay(spark, sf0001):
+    counts = ["positive_count", "neutral_count", "negative_count", "total_count"]
+    report = jobs.queue_to_reports(spark, sf0001)
+    messages = queue.decode(spark.read.parquet(f"{sf0001}/queue_messages.parquet"), keep=["enqueued_at"])
+    lexicon = spark.read.parquet(f"{sf0001}/lexicon.parquet")
+    daily = refresh.replay_recompute(staging_rows(messages, "msg_id", "enqueued_at"), lexicon)
+    summed = report.groupBy("date").agg(*[F.sum(c).alias(c) for c in counts])
+    assert sorted(summed.collect()) == sorted(daily.select("date", *counts).collect())
+    assert report.select("date", "source_name").distinct().count() == report.count()
+
+
 def test_landing_writes_nothing_for_an_empty_batch(spark):
     src = scratch_path(spark, "queue-src")
     # Made up for the test: a batch whose only message is undecodable.
