@@ -7,16 +7,20 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the session settings every job relies on.
 
     All day, hour and key text is rendered in UTC, so the session time zone is fixed to UTC.
     JSON objects with a repeated key are valid JSON, so Variant parsing keeps the last value
-    instead of rejecting the document.
+    instead of rejecting the document. Links that streams remember for good are kept in RocksDB, on
+    the executors' disks, instead of their memory.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     return spark
 
 
