@@ -5,7 +5,8 @@ are cut into lines, one for each block element, and the lines outside their arti
 by longest common subsequence: what both have in the same order belongs to the site's template
 and goes. A template also has lines that differ from page to page, so those that the markup names
 as menu, footer, advert and the like go as well. Lines that the markup names as article stay:
-a neighbour may quote them.
+a neighbour may quote them. About all other lines the comparison decides, also beside an article:
+a page may tell its story in plain blocks and use article elements for teasers.
 """
 
 from __future__ import annotations
@@ -161,8 +162,7 @@ def main_text(lines: list[Line], nearest: list[Line] | None) -> str:
     if nearest and rest:
         found = common_lines([lines[k][0] for k in rest], [text for text, place in nearest if place != ARTICLE])
         shared = {rest[i] for i in found} if len(found) < len(lines) else set()
-    named = len(rest) < len(lines)
-    kept = (text for k, (text, place) in enumerate(lines) if place == ARTICLE or place == PLAIN and k not in shared and not named)
+    kept = (text for k, (text, place) in enumerate(lines) if place == ARTICLE or place == PLAIN and k not in shared)
     return " ".join(kept)
 
 
