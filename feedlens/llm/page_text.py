@@ -26,9 +26,15 @@ SKIPPED = frozenset("head nav header footer aside form button select textarea di
 _RAW = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<!\[CDATA\[|<[!?][^>]*>")
 _TAG = re.compile(r"""<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<(/?)([A-Za-z][A-Za-z0-9:-]*)([^>]*)>""")
 _NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
-#: Words in a class, id or role that name a part of the page outside the article.
-_OUTSIDE = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|responses|search|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])"
+#: Classes, ids and roles that name a part of the page outside the article. Only whole names count:
+#: "has-sidebar" or "comments-open" tell something about an element that may hold the article.
+_OUTSIDE = frozenset(
+    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice popup promo related replies responses
+    search share sharing sidebar social sponsor sponsored subscribe toolbar widget
+    ad-banner ad-container ad-slot ad-wrapper comment-list comments-area comments-section cookie-banner cookie-notice disqus_thread
+    main-menu main-nav nav-menu newsletter-signup related-articles related-posts related-stories share-buttons site-footer site-header
+    site-nav social-links social-share widget-area""".split()
 )
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -36,6 +42,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
 
 ARTICLE, PLAIN, OUTSIDE = "article", "plain", "outside"
+#: While a page is read: text of an element that its names put outside, and of an article in such an element.
+_NAMED, _INNER = "named", "inner"
 #: A line's text and what the markup says about its place.
 Line = tuple[str, str]
 #: Bits of the alignment table that are held at once.
@@ -47,7 +55,8 @@ def page_lines(page: str) -> list[Line]:
 
     Scripts, styles, comments and the head are no text. Character references are decoded and
     white space inside a block becomes one space. Elements may be left open or closed in the
-    wrong order; an end tag closes the nearest open one.
+    wrong order; an end tag closes the nearest open one. An article in an element whose names put it
+    outside is the page's article if there is no other; else it is a comment or a teaser.
     """
     page = _RAW.sub(" ", page)
     lines: list[Line] = []
@@ -81,17 +90,22 @@ def page_lines(page: str) -> list[Line]:
         place = stack[-1][1] if stack else PLAIN
     text.append(page[at:])
     flush()
-    return lines
+    inner = OUTSIDE if any(place == ARTICLE for _, place in lines) else ARTICLE
+    final = {_NAMED: OUTSIDE, _INNER: inner}
+    return [(line, final.get(place, place)) for line, place in lines]
 
 
 def _place(name: str, attributes: str, above: str) -> str:
     """Where an element's text belongs; an article's own header holds its title."""
-    if above == OUTSIDE or name in SKIPPED and not (name == "header" and above == ARTICLE):
+    inside = above in (ARTICLE, _INNER)
+    if above == OUTSIDE or name in SKIPPED and not (name == "header" and inside):
         return OUTSIDE
-    named = [a or b or c for a, b, c in _NAMES.findall(attributes)] if attributes else []
-    if name not in ("html", "body") and any(map(_OUTSIDE.search, named)):
-        return ARTICLE if name == "header" and above == ARTICLE else OUTSIDE
-    return ARTICLE if name in ("article", "main") else above
+    if name in ("article", "main"):
+        return _INNER if above in (_NAMED, _INNER) else ARTICLE
+    if above == _NAMED or name in ("html", "body") or name == "header" and inside:
+        return above
+    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
+    return above if _OUTSIDE.isdisjoint(names.lower().split()) else _NAMED
 
 
 def common_lines(a: list[str], b: list[str]) -> list[int]:
