@@ -1,6 +1,7 @@
 """The main text of web pages, by comparing each page with the one nearest to it by address.
 
-Pages are ordered by host and path, and each is paired with its neighbour on the same host. Both
+Pages are ordered by host and path, and each is paired with the nearest page on the same host that
+tells another story: copies of one story, fetched twice, would take each other for template. Both
 are cut into lines, one for each block element, and the lines outside their articles are aligned
 by longest common subsequence: what both have in the same order belongs to the site's template
 and goes. A template also has lines that differ from page to page, so those that the markup names
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -46,6 +48,8 @@ ARTICLE, PLAIN, OUTSIDE = "article", "plain", "outside"
 _NAMED, _INNER = "named", "inner"
 #: A line's text and what the markup says about its place.
 Line = tuple[str, str]
+#: Share of the text outside named parts from which two pages tell the same story.
+SAME = 0.9
 #: Bits of the alignment table that are held at once.
 _TABLE_BITS = 1 << 28
 
@@ -165,26 +169,34 @@ def _lengths(row: int, n: int) -> list[int]:
     return list(accumulate((bit == "0" for bit in reversed(f"{row:0{n}b}")), initial=0))
 
 
+def same_story(a: Counter[str], b: Counter[str]) -> bool:
+    """Whether two bodies are copies that differ in little, such as a date or a counter."""
+    size = lambda lines: sum(len(line) * n for line, n in lines.items())
+    return size(a & b) >= SAME * max(size(a), size(b))
+
+
+def body(lines: list[Line]) -> Counter[str]:
+    """The lines that the markup doesn't put outside the article."""
+    return Counter(text for text, place in lines if place != OUTSIDE)
+
+
 def main_text(lines: list[Line], nearest: list[Line] | None) -> str:
-    """The article of a page, given the lines of the nearest page on its host, if there is one.
+    """The article of a page, given the lines of the nearest page on its host with another story.
 
-    Where a page has no lines of its own outside its article, or names no article and equals its
-    neighbour throughout, the comparison says nothing about the template and removes nothing.
+    Without such a page nothing tells the template from the article, and unnamed lines all stay.
     """
-    rest = [k for k, (_, place) in enumerate(lines) if place != ARTICLE]
     shared: set[int] = set()
-    if nearest and rest:
-        found = common_lines([lines[k][0] for k in rest], [text for text, place in nearest if place != ARTICLE])
-        shared = {rest[i] for i in found} if len(found) < len(lines) else set()
-    kept = (text for k, (text, place) in enumerate(lines) if place == ARTICLE or place == PLAIN and k not in shared)
-    return " ".join(kept)
+    if nearest and any(place == PLAIN for _, place in lines):
+        rest = [k for k, (_, place) in enumerate(lines) if place != ARTICLE]
+        shared = {rest[i] for i in common_lines([lines[k][0] for k in rest], [text for text, place in nearest if place != ARTICLE])}
+    return " ".join(text for k, (text, place) in enumerate(lines) if place == ARTICLE or place == PLAIN and k not in shared)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Columns ``page_id``, ``url`` and ``text`` (the article; empty if there is none) for every page.
 
     Sorting by host and path over ranges of rows keeps a large host in many tasks; the first
-    page of a range is compared with its successor. Rows without a host are compared with none.
+    story of a range is compared with its successor. Rows without a host are compared with none.
     """
     address = F.lower(F.coalesce("url", F.lit("")))
     placed = pages.select(
@@ -197,22 +209,35 @@ def extract_text(pages: DataFrame) -> DataFrame:
     order = ["__host", "__path", "page_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, before = None, None  # the first page of a range, and the page before the current one
+        at = None  # the host of the pages below
+        last = other = None  # the page before the current one, and the nearest before it with another story; each with its body
+        waiting: list[tuple] = []  # pages with unnamed lines from the first story of the host in this range
+        id_type = None
+
+        def settle(nearest: list[Line] | None) -> list[tuple]:
+            done = [(page_id, url, main_text(lines, nearest)) for page_id, url, lines in waiting]
+            waiting.clear()
+            return done
+
         for batch in batches:
-            out = []
+            out, id_type = [], batch.schema.field("page_id").type
             for page_id, url, source, host in zip(*(batch[c].to_pylist() for c in ("page_id", "url", "html", "__host"))):
                 lines = page_lines(source or "")
-                if waiting is not None:
-                    out.append((*waiting[:2], main_text(waiting[2], lines if waiting[3] == host != "" else None)))
-                    waiting = None
-                if before is not None and before[1] == host != "":
-                    out.append((page_id, url, main_text(lines, before[0])))
+                if host != at or host == "":
+                    out += settle(None)
+                    at, last, other = host, None, None
+                page = lines, body(lines)
+                if last and not same_story(page[1], last[1]):
+                    out += settle(lines)
+                    other = last
+                last = page
+                if other or all(place != PLAIN for _, place in lines):
+                    out.append((page_id, url, main_text(lines, other and other[0])))
                 else:
-                    waiting = page_id, url, lines, host
-                before = lines, host
-            yield result(out, batch.schema.field("page_id").type)
-        if waiting is not None:
-            yield result([(*waiting[:2], main_text(waiting[2], None))], batch.schema.field("page_id").type)
+                    waiting.append((page_id, url, lines))
+            yield result(out, id_type)
+        if waiting:
+            yield result(settle(None), id_type)
 
     def result(rows: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
         ids, urls, texts = zip(*rows) if rows else ((), (), ())
