@@ -79,9 +79,9 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``terms``: the words that disclose an entity of the document.
 
     A word counts as near an entity within ``NEAR`` words. It needs ``MENTIONS`` mentions beside
-    the entity that differ in their surroundings, at least half of all its mentions there, so
-    that copies of one document prove nothing. How often a word occurs is counted over the whole
-    corpus, in documents.
+    the entity that differ in their surroundings. Mentions of the entity and of the word, over the
+    whole corpus, count once for each surrounding too, so that copies of a document neither prove
+    nor hide anything. For words, which are many, a sketch counts the surroundings.
     """
     word = r"\p{L}{3,}+"
     holding = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), base_spans("text").alias("spans")).where(F.size("spans") > 0)
@@ -97,13 +97,13 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
     )
     beside = near.select("doc_id", "entity", F.xxhash64("around").alias("place"), F.explode(F.array_distinct("around")).alias("term"))
     # mentions in one surrounding are combined first, so that thousands of copies are one row
-    pairs = (
-        beside.groupBy("entity", "term", "place").agg(F.count("*").alias("n"))
-        .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("places"))
-        .where((F.col("places") >= MENTIONS) & (2 * F.col("places") >= F.col("together")))
+    pairs = beside.select("entity", "term", "place").distinct().groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= MENTIONS)
+    entities = near.select("entity", F.xxhash64("around").alias("place")).distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
+    beside_word = lambda i: F.xxhash64(*(F.get("words", i + k) for k in (-2, -1, 1, 2)))
+    mentions = docs.select(side(F.coalesce("text", F.lit(""))).alias("words")).select(
+        F.explode(F.transform("words", lambda w, i: F.struct(w.alias("term"), beside_word(i).alias("place")))).alias("m")
     )
-    entities = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    words = docs.select(F.explode(F.array_distinct(side(F.coalesce("text", F.lit(""))))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    words = mentions.groupBy("m.term").agg(F.approx_count_distinct("m.place").alias("with_term"))
     total = docs.agg(F.count("*").alias("total"))
     counted = pairs.join(entities, "entity").join(words, "term").join(F.broadcast(total))
     mutual = F.log2(F.col("total") * F.least("together", "with_term") / (F.col("with_term") * F.col("with_entity")))
