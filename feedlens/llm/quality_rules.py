@@ -1,8 +1,9 @@
 """Rule-based quality filtering whose thresholds follow the corpus.
 
 Each document gets a few measures. Per language and source, quantile sketches of the measures say
-what is usual there, and a document far outside the usual range fails. The sketches merge: those
-of a language's sources, merged, judge the sources too small to have a range of their own. Only
+what is usual there, and a document far outside the usual range fails. The range follows from the
+median and the lower quartile, which junk can't carry away while it is less than half of a source.
+The sketches merge: the smaller a source, the more those of its whole language judge it. Only
 Spark SQL functions are used.
 """
 
@@ -16,7 +17,7 @@ from feedlens.session import materialize
 SPACE = r"\x20\x09-\x0D"
 #: For each measure, how far above the upper quartile a document may lie wherever the quartiles coincide.
 TOLERANCE = {"symbol_share": 0.02, "capital_share": 0.2, "repeat_share": 0.2, "duplicate_share": 0.5}
-#: Quartile distances above the upper quartile at which a document fails, and the documents a source needs.
+#: Quartile distances above the upper quartile at which a document fails, and the documents from which a source has a range of its own.
 FENCE = 6.0
 OWN_RANGE = 100
 
@@ -86,9 +87,13 @@ def thresholds(measured: DataFrame) -> DataFrame:
     both = sketches.alias("s").join(whole.alias("w"), F.col("s.lang").eqNullSafe(F.col("w.lang")))
 
     def fence(k: str) -> Column:
-        quartile = lambda sketch, q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
-        over = lambda sketch: quartile(sketch, 0.75) + F.greatest(FENCE * (quartile(sketch, 0.75) - quartile(sketch, 0.25)), F.lit(TOLERANCE[k]))
-        return F.when(F.col("n") >= OWN_RANGE, over(F.col(k))).otherwise(over(F.col(f"lang_{k}")))
+        def over(sketch: str) -> Column:
+            # the upper quartile is taken to lie as far above the median as the lower one below it
+            median, low = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.25))
+            return median + (median - low) + F.greatest(FENCE * 2 * (median - low), F.lit(TOLERANCE[k]))
+
+        own = F.least(F.col("n") / OWN_RANGE, F.lit(1.0))
+        return own * over(k) + (1 - own) * over(f"lang_{k}")
 
     return both.select("s.lang", "s.source", *(fence(k).alias(f"most_{k}") for k in shares))
 
