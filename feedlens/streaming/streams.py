@@ -6,7 +6,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -99,8 +99,9 @@ def first_seen_within(
 
     The sink's own rows are the memory: a micro-batch is compared with those not older than its
     oldest row less the horizon, so what is read stays bounded, and a row that arrives late is
-    judged like any other. Of a key's copies in one micro-batch the earliest counts. A batch takes
-    its place by renaming, and one that is replayed after a failure is not written again.
+    judged like any other. A key's copies in one micro-batch are judged in time order, each by the
+    last one that passed; where none has a time, one is written. A batch takes its place by
+    renaming, and one that is replayed after a failure is not written again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -110,16 +111,29 @@ def first_seen_within(
         fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if fs.exists(target):
             return
-        rest = [event_time, *(c for c in batch.columns if c not in (key, event_time))]
-        new = batch.groupBy(key).agg(F.min(F.struct(*rest)).alias("_row")).select(key, "_row.*").persist()
-        oldest = new.agg(F.min(F.unix_micros(event_time))).first()[0]
-        if oldest is not None:
-            fresh, span = new, F.expr(f"interval {horizon}")
-            if fs.exists(folder) and any(f.getPath().getName().startswith("batch=") for f in fs.listStatus(folder)):
-                seen = spark.read.parquet(sink.path).select(F.col(key).alias("_key"), F.col(event_time).alias("_at"))
-                seen = seen.where(F.col("_at") > F.timestamp_micros(F.lit(oldest)) - span)
-                again = new[key].eqNullSafe(seen["_key"]) & (seen["_at"] > new[event_time] - span)
-                fresh = new.join(seen, again, "left_anti")
+        rest = [c for c in batch.columns if c not in (key, event_time)]
+        # the rows of one key and time are combined first; per key only the times are gathered
+        new = batch.groupBy(key, event_time).agg(F.min(F.struct(F.lit(0).alias("_"), *rest)).alias("_row")).persist()
+        count, oldest = new.agg(F.count("*"), F.min(F.unix_micros(event_time))).first()
+        if count:
+            span = F.expr(f"interval {horizon}")
+            times = new.groupBy(F.col(key).alias("_key")).agg(F.sort_array(F.collect_list(event_time)).alias("_times"))
+            last = F.lit(None).cast("timestamp")
+            if oldest is not None and fs.exists(folder) and any(f.getPath().getName().startswith("batch=") for f in fs.listStatus(folder)):
+                seen = spark.read.parquet(sink.path).where(F.col(event_time) > F.timestamp_micros(F.lit(oldest)) - span)
+                seen = seen.groupBy(F.col(key).alias("_seen")).agg(F.max(event_time).alias("_last"))
+                times, last = times.join(seen, F.col("_key").eqNullSafe(F.col("_seen")), "left"), F.col("_last")
+            state = "struct<last:timestamp,passed:array<timestamp>>"
+
+            def judge(done: Column, at: Column) -> Column:
+                passes = done["last"].isNull() | (done["last"] <= at - span)
+                return F.when(passes, F.struct(at.alias("last"), F.concat(done["passed"], F.array(at)).alias("passed")).cast(state)).otherwise(done)
+
+            start = F.struct(last.alias("last"), F.array().alias("passed")).cast(state)
+            passed = F.when(F.size("_times") > 0, F.aggregate("_times", start, judge, lambda done: done["passed"])).otherwise(F.array(F.lit(None).cast("timestamp")))
+            passed = times.select("_key", F.explode(passed).alias("_at"))
+            fresh = new.join(passed, new[key].eqNullSafe(passed["_key"]) & new[event_time].eqNullSafe(passed["_at"]), "left_semi")
+            fresh = fresh.select(key, event_time, *(F.col("_row")[c].alias(c) for c in rest))
             fresh.write.parquet(part)
             if not fs.rename(path(part), target):
                 raise OSError(f"could not put batch {batch_id} in place")

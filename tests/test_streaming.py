@@ -183,6 +183,16 @@ def test_first_seen_horizon_keeps_late_links_and_resumes(spark):
     assert sorted(r.msg_offset for r in out.collect()) == [0, 5, 40, 41]
 
 
+@pytest.mark.parametrize("files", [[[0, 1, 8, 9, 15]], [[0, 1], [8, 9, 15]]])
+def test_first_seen_horizon_holds_inside_a_batch(spark, files):
+    src = scratch_path(spark, "queue-src")
+    for days in files:
+        times = [dt.datetime(2025, 10, 1, tzinfo=UTC) + dt.timedelta(days=day) for day in days]
+        _append_file(spark, src, [(day, t, json.dumps({"msg_id": str(day), "rss_entry": {"link": "a"}})) for day, t in zip(days, times)], QUEUE_SCHEMA)
+    out = jobs.first_seen_links(spark, src, Sink.fresh(spark, "horizon"), horizon="7 days", max_files=1)
+    assert sorted(r.msg_offset for r in out.collect()) == [0, 8, 15]
+
+
 def test_queue_reaches_staging_through_landing(spark):
     src = scratch_path(spark, "queue-src")
     landed, quarantine, staged = (Sink.fresh(spark, n) for n in ("landing", "quarantine", "staging"))
