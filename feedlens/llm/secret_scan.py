@@ -4,7 +4,9 @@ Shapes are key assignments, access key ids and long hexadecimal strings. Beside
 token-like string is read with a sliding window. The window's Shannon entropy follows from the
 counts of its characters, which change by one in and one out at each step; where it reaches the
 threshold of the string's character class, and no allow-list pattern matches the string, the
-windows form a span of kind ``entropy``.
+windows form a span of kind ``entropy``. Long words and identifiers have nearly the entropy of
+random letters, but their letters follow each other in common pairs; strings made of such pairs
+need a higher entropy.
 """
 
 from __future__ import annotations
@@ -26,16 +28,39 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+#: Letter pairs that make up four fifths of running text; of random letters they make up a fifth.
+_PAIRS = frozenset(
+    """ab ac ad ai al am an ap ar as at be bl ca ce ch ck cl co ct da de di ea ec ed ee ef ei el em en ep er es et ex fa fi fo fr ft ge gs ha he
+    hi ho ic ie ig il im in io is it ke la le lf li ll lo ls lt lu ma me mo mp na nc nd ne ng no ns nt ob oc od ol om on op or os ot ou pa pe
+    pl po pr pt ra re rg ri rn ro rr rs rt ry sc se si so sp ss st su ta te th ti to tr ts tu ty ue ul um un ur us ut va ve wi xt""".split()
+)
+#: Share of common pairs from which a string reads like words.
+WORDLIKE = 0.5
+
+
+def reads_like_words(text: str) -> bool:
+    """Whether at least half of the adjacent letters are common pairs."""
+    text = text.lower()
+    pairs = [a + b for a, b in zip(text, text[1:]) if a.isalpha() and b.isalpha()]
+    return sum(pair in _PAIRS for pair in pairs) >= WORDLIKE * len(pairs)
 
 
 @dataclass(frozen=True)
 class EntropyRules:
-    """Window length in characters, bits a character for each class, and what is never a secret."""
+    """Window length in characters, bits a character for each class, and what is never a secret.
+
+    ``one_case``, ``two_cases`` and ``one_case_digits`` are reached by 98 of 100 random strings of
+    26 letters, 52 letters, and 26 letters with digits, in one window of 20 characters. ``letters``
+    and ``mixed`` hold for strings that read like words, ``mixed`` also for both cases with digits.
+    """
 
     window: int = 20
     hexadecimal: float = 3.0
     letters: float = 4.2
     mixed: float = 3.8
+    one_case: float = 3.28
+    two_cases: float = 3.64
+    one_case_digits: float = 3.45
     allow: tuple[str, ...] = (
         r"(?i)example|sample|dummy|placeholder|changeme",
         r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # a UUID names something; it opens nothing
@@ -45,7 +70,13 @@ class EntropyRules:
     def threshold(self, text: str) -> float:
         if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text):
             return self.hexadecimal
-        return self.letters if re.fullmatch(r"[A-Za-z+/_=-]+", text) else self.mixed
+        only_letters = re.fullmatch(r"[A-Za-z+/_=-]+", text)
+        one_case = text.islower() or text.isupper()
+        if reads_like_words(text) or not only_letters and not one_case:
+            return self.letters if only_letters else self.mixed
+        if only_letters:
+            return self.one_case if one_case else self.two_cases
+        return self.one_case_digits
 
 
 def random_runs(text: str, window: int, threshold: float) -> list[tuple[int, int]]:
