@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import bpe, decontaminate, near_duplicates, page_text, personal_data, quality_model, quality_rules, repeated_text, secret_scan
+from feedlens.llm import bpe, decontaminate, fingerprints, near_duplicates, page_text, personal_data, quality_model, quality_rules, repeated_text, search, secret_scan
 from feedlens.session import ship_package
 from feedlens.sources.tables import read_table
 
@@ -119,3 +119,15 @@ def remove_repeated_text(spark: SparkSession, root: str) -> DataFrame:
     found = repeated_text.remove_repeats(read_table(spark, root, "documents"))
     removed = (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed")
     return found.select("doc_id", "n_bytes", removed, "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def search_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    ship_package(spark)
+    return search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def group_by_fingerprint(spark: SparkSession, root: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the group that close fingerprints form."""
+    ship_package(spark)
+    return fingerprints.fingerprint_groups(read_table(spark, root, "documents"))

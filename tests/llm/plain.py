@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter
 
+import xxhash
+
 
 def sha(text: str | bytes) -> str:
     return hashlib.sha256(text.encode() if isinstance(text, str) else text).hexdigest()
@@ -83,3 +86,53 @@ def repeated_bytes(rows: list[tuple[int, str | None]], size: int = 50) -> dict[i
         kept = bytes(b for b, g in zip(data, gone) if not g)
         out[doc_id] = len(data), sum(gone), len(re.findall(b"\1+", bytes(gone))), sha(kept)
     return out
+
+
+def fingerprint(text: str) -> int:
+    """The SimHash of three-word shingles, bit by bit."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+    shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def reachable(prints: list[int], distance: int = 2) -> list[int]:
+    """For each fingerprint, the first place that links of so few bits lead to."""
+    group = list(range(len(prints)))
+    for i, a in enumerate(prints):
+        for j in range(i):
+            if (a ^ prints[j]).bit_count() <= distance and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return group
+
+
+def ranked(docs: list[tuple[int, str | None]], query: str, top: int = 20) -> list[tuple[int, int]]:
+    """doc_id and score of the best documents."""
+    terms = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    counted = [(doc_id, Counter(terms(text))) for doc_id, text in docs]
+    n_docs, n_all = sum(bool(c) for _, c in counted), sum(c.total() for _, c in counted)
+    df = Counter(t for _, c in counted for t in c)
+    scores = []
+    for doc_id, count in counted:
+        m = 100 - 25 + 25 * count.total() * n_docs // max(n_all, 1)
+        score = sum(math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df[t] + 1))) * (1000000000 * count[t] // (1000 * count[t] + 12 * m)) for t in terms(query) if count[t])
+        scores.append((-score, doc_id))
+    return [(doc_id, -score) for score, doc_id in sorted(scores)[:top] if score]
+
+
+def trie(conversations: dict[int, list[tuple[str, str]]]) -> dict[tuple[int, int], tuple]:
+    """conv_id and depth of each node to parent, n_convs, n_children, n_leaves, saved_tokens and ends_sha256."""
+    members: dict[tuple, list[int]] = {}
+    for conv_id, turns in sorted(conversations.items()):
+        for d in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:d]), []).append(conv_id)
+    own = {node: ((len(ids) - 1) * len(node[-1][1].encode()) if node else 0) for node, ids in members.items()}
+    children = Counter(node[:-1] for node in members if node)
+    leaves, saved = Counter(), Counter()
+    for node in members:
+        for d in range(len(node) + 1):
+            leaves[node[:d]] += not children[node]
+            saved[node[:d]] += own[node]
+    ends = {node: ",".join(str(i) for i in ids if len(conversations[i]) == len(node)) for node, ids in members.items()}
+    return {(ids[0], len(node)): (members[node[:-1]][0] if node else None, len(ids), children[node], leaves[node], saved[node], sha(ends[node])) for node, ids in members.items()}
