@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from copy import copy
 from itertools import chain
 
 import numpy as np
@@ -26,8 +27,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: The same for texts of ASCII characters only, where it needs no Unicode tables.
 SPLIT_ASCII = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
 
-#: Encoded pieces, and pairs of tokens, that a worker remembers.
-REMEMBERED = 600_000
+#: Encoded pieces, and pairs of tokens, that a task remembers: about 30 MB of each.
+REMEMBERED = 150_000
+#: Bytes of text that are split at a time; their pieces take about 20 times as much memory.
+SPLIT_BYTES = 1_000_000
 
 
 class PrefixEncoder:
@@ -47,13 +50,12 @@ class PrefixEncoder:
                 self.merges[left, right] = rank
                 self.longest = max(self.longest, len(token))
             self.ranks[token] = rank
-        self.split_pairs.clear()  # later tokens may merge what earlier ones left apart
+            self.split_pairs.clear()  # the new token may merge what earlier ones left apart
 
     @classmethod
     def from_ranks(cls, ranks: bytes) -> PrefixEncoder:
-        """Read a rank file: a line for each token with its bytes in base64 and its rank."""
-        pairs = (line.split() for line in ranks.splitlines() if line)
-        return cls([base64.b64decode(token) for token, _ in sorted(pairs, key=lambda p: int(p[1]))])
+        """The rules of a rank file."""
+        return cls(read_tokens(ranks))
 
     def stays_split(self, left: int, right: int) -> bool:
         """Whether the merge rules leave these two neighbours as they are.
@@ -74,19 +76,20 @@ class PrefixEncoder:
 
     def extend(self, data: bytes, last: list[int]) -> list[int]:
         """Fill ``last``, the last tokens of the first ``len(last)`` prefixes of ``data``, up to its end."""
-        ranks, longest, known = self.ranks, self.longest, self.split_pairs
+        rank, longest, known = self.ranks.get, self.longest, self.split_pairs
         if len(known) > REMEMBERED:
             known.clear()
         for end in range(len(last) + 1, len(data) + 1):
-            for start in range(max(0, end - longest), end):
-                token = ranks.get(data[start:end])
+            for start in range(end - 1, max(0, end - longest) - 1, -1):  # most last tokens are short
+                token = rank(data[start:end])
                 if token is None:
                     continue
                 if start:
                     pair = last[start - 1], token
-                    if pair not in known:
-                        known[pair] = self.stays_split(*pair)
-                    if not known[pair]:
+                    apart = known.get(pair)
+                    if apart is None:
+                        apart = known[pair] = self.stays_split(*pair)
+                    if not apart:
                         continue
                 last.append(token)
                 break
@@ -183,48 +186,83 @@ class EncodedText:
         self.tables[first:keep] = tables
 
 
-_ENCODERS: dict[int, tuple[PrefixEncoder, dict[str, bytes]]] = {}
+def read_tokens(ranks: bytes) -> list[bytes]:
+    """The bytes of each token in order of rank, from a rank file: a line for each token with its bytes in base64 and its rank."""
+    pairs = (line.split() for line in ranks.splitlines() if line)
+    return [base64.b64decode(token) for token, _ in sorted(pairs, key=lambda p: int(p[1]))]
 
 
-def _encoder(ranks: bytes) -> tuple[PrefixEncoder, dict[str, bytes]]:
-    """The vocabulary's encoder and the pieces encoded so far (ids as int32), kept by each Python worker."""
+_ENCODERS: dict[int, PrefixEncoder] = {}
+
+
+def _encoder(ranks: bytes) -> PrefixEncoder:
+    """The vocabulary's encoder, which each Python worker builds once, with memories that end with the task."""
     key = hash(ranks)
     if key not in _ENCODERS:
-        _ENCODERS[key] = PrefixEncoder.from_ranks(ranks), {}
-    return _ENCODERS[key]
+        _ENCODERS.clear()
+        _ENCODERS[key] = PrefixEncoder.from_ranks(ranks)
+    encoder = copy(_ENCODERS[key])
+    encoder.split_pairs = {}
+    return encoder
+
+
+def _text_encoder(encoder: PrefixEncoder) -> Callable[[list[str]], list[np.ndarray]]:
+    """A function that gives the token ids of whole texts."""
+    known: dict[str, bytes] = {}
+    find, find_ascii = regex.compile(SPLIT).findall, re.compile(SPLIT_ASCII).findall
+
+    def work(texts: list[str]) -> list[np.ndarray]:
+        split = [(find_ascii if t.isascii() else find)(t) for t in texts]
+        new = set(chain.from_iterable(split)).difference(known)
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
+            new = set(chain.from_iterable(split))
+        for piece, ids in encoder.encode_all([p.encode() for p in new]):
+            known[piece.decode()] = np.array(ids, np.int32).tobytes()
+        return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32) for pieces in split]
+
+    return work
+
+
+def _ids_array(rows: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, rows)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
 
 
 def encode(text: Column | str, ranks: bytes) -> Column:
     """The token ids of each whole text, as ``array<int>``; none for a null or empty text."""
 
     def setup():
-        encoder, known = _encoder(ranks)
-        find, find_ascii = regex.compile(SPLIT).findall, re.compile(SPLIT_ASCII).findall
+        work = _text_encoder(_encoder(ranks))
+        return lambda texts: _ids_array(work(texts))
+
+    return text_function(setup, "array<int>", SPLIT_BYTES)(text)
+
+
+def encode_and_decode(text: Column | str, ranks: bytes) -> Column:
+    """The token ids of each whole text and the bytes that they stand for, as ``struct<ids, decoded>``, in one step."""
+
+    def setup():
+        encoder = _encoder(ranks)
+        work, tokens = _text_encoder(encoder), encoder.tokens
 
-        def work(texts: list[str]) -> pa.Array:
-            split = [(find_ascii if t.isascii() else find)(t) for t in texts]
-            new = set(chain.from_iterable(split)).difference(known)
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = set(chain.from_iterable(split))
-            for piece, ids in encoder.encode_all([p.encode() for p in new]):
-                known[piece.decode()] = np.array(ids, np.int32).tobytes()
-            rows = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
-            ends = np.cumsum([0, *map(len, rows)]) // 4
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+        def both(texts: list[str]) -> pa.Array:
+            rows = work(texts)
+            decoded = pa.array([b"".join(map(tokens.__getitem__, row.tolist())) for row in rows], pa.binary())
+            return pa.StructArray.from_arrays([_ids_array(rows), decoded], ["ids", "decoded"])
 
-        return work
+        return both
 
-    return text_function(setup, "array<int>")(text)
+    return text_function(setup, "struct<ids: array<int>, decoded: binary>", SPLIT_BYTES)(text)
 
 
 def decode(ids: Column | str, ranks: bytes) -> Column:
     """The bytes that token ids stand for; empty for null or no ids."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, _ = _encoder(ranks)
+        tokens = read_tokens(ranks)
         for batch in batches:
-            yield pa.array([encoder.decode(row.values.to_pylist()) if row.is_valid else b"" for row in batch], pa.binary())
+            yield pa.array([b"".join(map(tokens.__getitem__, row.values.to_pylist())) if row.is_valid else b"" for row in batch], pa.binary())
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "binary").asNondeterministic()(ids)

@@ -25,18 +25,18 @@ def slices(array: pa.Array, most: int = CALL_BYTES) -> Iterator[pa.Array]:
         yield array.slice(start)
 
 
-def text_function(setup: Callable[[], Callable[[list[str]], pa.Array]], returns: DataType | str):
+def text_function(setup: Callable[[], Callable[[list[str]], pa.Array]], returns: DataType | str, most: int = CALL_BYTES):
     """A column function of one string column; a null text counts as an empty one.
 
     ``setup`` runs once in each task and gives the function that turns a list of texts into an
-    array of equal length. The result is marked non-deterministic so that Spark never runs it
+    array of equal length; a call gets ``most`` bytes of text, unless a single one is longer. The result is marked non-deterministic so that Spark never runs it
     twice for a column that is used twice.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = setup()
         for batch in batches:
-            done = [work([t or "" for t in part.to_pylist()]) for part in slices(batch)]
+            done = [work([t or "" for t in part.to_pylist()]) for part in slices(batch, most)]
             yield pa.concat_arrays(done) if done else work([])
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

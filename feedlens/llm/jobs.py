@@ -81,9 +81,8 @@ def tokenize_documents(spark: SparkSession, root: str, tokenizer: str | None = N
     """Token counts of every document, with digests of its ids and of the text they decode to."""
     ship_package(spark)
     ranks = read_ranks(tokenizer)
-    encoded = read_table(spark, root, "documents").select("doc_id", bpe.encode("text", ranks).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.decode("ids", ranks).alias("decoded"))
-    return decoded.select(
+    coded = read_table(spark, root, "documents").select("doc_id", bpe.encode_and_decode("text", ranks).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         _digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),

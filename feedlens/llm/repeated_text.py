@@ -26,8 +26,10 @@ from feedlens.llm.columns import slices
 from feedlens.session import materialize
 
 LENGTH, GRAM = 50, 16
-#: Text bytes whose entries make up one shard, on average.
-SHARD_BYTES = 32_000_000
+#: Index entries of one shard, on average. A task needs about 150 bytes for each while it merges.
+SHARD = 1_000_000
+#: Text bytes for one entry of a whole text; in random text half the windows of an anchor fit between two.
+ENTRY_BYTES = (LENGTH - GRAM + 2) // 2
 
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(2).integers(1, 1 << 63, 256, np.uint64)
@@ -272,10 +274,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     last = F.lit((1 << 63) - 1)
     texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), last).alias("doc"), F.xxhash64(text).alias("row"), text.alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = int(size // SHARD_BYTES) + 1
-    runs = materialize(_settle(texts, shards), "repeated-runs")
+    runs = materialize(_settle(texts, int(size // (ENTRY_BYTES * SHARD)) + 1), "repeated-runs")
+    windows = runs.where("not settled").agg(F.sum("n")).first()[0] or 0
     of_doc = lambda found: found.groupBy("doc", "row").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    edges = _settle(texts.join(of_doc(runs.where("not settled")), ["doc", "row"]), shards)
+    edges = _settle(texts.join(of_doc(runs.where("not settled")), ["doc", "row"]), int(windows // SHARD) + 1)
     found = of_doc(runs.where("settled").unionByName(edges))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
