@@ -49,9 +49,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``lang``, ``source``, the token ``ids``, their number and the text they decode to."""
     ship_package(spark)
-    ranks = read_ranks()
-    encoded = docs.select("doc_id", "lang", "source", bpe.encode("text", ranks).alias("ids"))
-    return encoded.select("*", F.size("ids").cast("bigint").alias("n_tokens"), bpe.decode("ids", ranks).cast("string").alias("text"))
+    coded = docs.select("doc_id", "lang", "source", bpe.encode_and_decode("text", read_ranks()).alias("coded"))
+    return coded.select("doc_id", "lang", "source", "coded.ids", F.size("coded.ids").cast("bigint").alias("n_tokens"), F.col("coded.decoded").cast("string").alias("text"))
 
 
 STAGES = [
