@@ -3,14 +3,14 @@
 A suffix array of a corpus finds every long repeat, but one entry for each byte is many times the
 size of the text. This index samples suffixes instead: of the ``LENGTH - GRAM + 1`` short strings
 in each window of ``LENGTH`` bytes, the one with the smallest hash is its anchor. Equal windows
-have equal anchors wherever they stand, so no repeat is missed. Neighbouring windows with one
-anchor form a run, and a run is one entry.
+have equal anchors wherever they stand, so no repeat is missed. Neighbouring windows that share
+their anchor form a run, and a run is one entry.
 
 Each batch of documents gets a sorted array of its entries. The index is split by anchor into
 shards, and a shard is a family of sorted arrays whose sizes grow geometrically: a new array joins
 as the smallest, and arrays of like size are merged. The merge scan finds the entries that both
-have; the document with the smaller id keeps the text. Runs that share an anchor but differ at an
-edge are settled the same way, window by window.
+have; the document with the smaller id keeps the text. Runs that share an anchor and the bytes on
+one side of it, but differ at an edge, are settled the same way, window by window.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from feedlens.llm.columns import slices
 from feedlens.session import materialize
 
 LENGTH, GRAM = 50, 16
+#: Every window has this many bytes to the left or to the right of its anchor.
+FLANK = (LENGTH - GRAM) // 2
 #: Index entries of one shard, on average. A task needs about 150 bytes for each while it merges.
 SHARD = 1_000_000
 #: Text bytes for one entry of a whole text; in random text half the windows of an anchor fit between two.
@@ -36,9 +38,12 @@ _VALUES = np.random.default_rng(2).integers(1, 1 << 63, 256, np.uint64)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 #: Bytes that are hashed together.
 _BLOCK = 1 << 20
-#: An entry: hashes of its anchor and of its whole text, its document, its first window and how many it has.
-_ENTRY = np.dtype([("shard", np.uint32), ("anchor", np.uint32), ("code", np.uint64), ("doc", np.int64), ("row", np.int64), ("start", np.int32), ("n", np.int32)])
-_PARTS = ("anchor", "code", "step", "n", "doc", "row", "size")
+#: Of a hash and a place in a block, the bits that hold the place.
+_PLACE = np.uint64((1 << 24) - 1)
+#: An entry: hashes of its anchor, of its whole text and of the bytes on each side of the anchor (0 where the run
+#: doesn't reach so far), its document, its first window and how many it has.
+_ENTRY = np.dtype([("shard", np.uint32), ("anchor", np.uint32), ("code", np.uint64), ("left", np.uint16), ("right", np.uint16), ("doc", np.int64), ("row", np.int64), ("start", np.int32), ("n", np.int32)])
+_PARTS = ("anchor", "code", "left", "right", "step", "n", "doc", "row", "size")
 _PACKED = "shard int, settled boolean, " + ", ".join(f"{c} binary" for c in _PARTS)
 _FOUND = "doc bigint, row bigint, start int, n int, settled boolean"
 
@@ -83,19 +88,20 @@ def _entries(data: list[bytes], docs: np.ndarray, rows: np.ndarray, offsets: np.
     if not len(windows):
         return np.empty(0, _ENTRY)
     gram, long = _window_hashes(np.frombuffer(b"".join(data), np.uint8))
+    out = np.zeros(len(windows), _ENTRY)
     if single:
-        first, count, text = np.arange(len(windows)), 1, long[windows]
-        anchor = text
+        first, count, anchor, text = np.arange(len(windows)), 1, long[windows], long[windows]
     else:
-        anchor = _least(gram, LENGTH - GRAM + 1)[windows]
-        new = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (windows[1:] != windows[:-1] + 1)))
-        into = np.arange(len(windows)) - np.repeat(new, np.diff(np.append(new, len(windows))))
-        first = np.flatnonzero(into % LENGTH == 0)  # so that the first and last window cover the run's text
+        at = (_least(gram & ~_PLACE | np.arange(len(gram), dtype=np.uint64), LENGTH - GRAM + 1)[windows] & _PLACE).view(np.int64)
+        first = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (windows[1:] != windows[:-1] + 1)))
         count = np.diff(np.append(first, len(windows)))
-        text = _mixed(long[windows[first]] * np.uint64(3) + long[windows[first + count - 1]] + count.astype(np.uint64))
-        anchor = anchor[first]
+        begin, at = windows[first], at[first]
+        end = begin + count - 1
+        anchor, text = gram[at], _mixed(long[begin] * np.uint64(3) + long[end] + count.astype(np.uint64))
+        out = out[: len(first)]
+        for side, reaches, place in (("left", begin <= at - FLANK, at - FLANK), ("right", end >= at - FLANK, at + FLANK)):
+            out[side] = np.where(reaches, gram[np.clip(place, 0, len(gram) - 1)] >> np.uint64(48) | np.uint64(1), 0)
     owner = np.searchsorted(begins + sizes, windows[first], "right")
-    out = np.empty(len(first), _ENTRY)
     out["shard"], out["anchor"], out["code"] = anchor & np.uint64(0xFFFFFFFF), anchor >> np.uint64(32), text
     out["doc"], out["row"], out["n"] = docs[owner], rows[owner], count
     out["start"] = windows[first] - begins[owner] + offsets[owner]
@@ -165,14 +171,19 @@ class Levels:
             yield self._merge_last(len(self.arrays))
 
     def open_runs(self) -> np.ndarray:
-        """After ``finish``: runs that share an anchor with another document's, but not the whole text."""
+        """After ``finish``: runs that may share a window with another document's, but not the whole text."""
         whole = self.arrays[0]
-        if not len(whole):
-            return whole
-        whole = whole[np.argsort(whole["anchor"], kind="stable")]
-        first = _groups(whole["anchor"])
-        several = np.minimum.reduceat(whole["doc"], first) != np.maximum.reduceat(whole["doc"], first)
-        return whole[np.repeat(several, np.diff(np.append(first, len(whole))))]
+        several = np.zeros(len(whole), bool)
+        for side in ("left", "right"):
+            some = np.flatnonzero(whole[side])
+            key = whole["anchor"][some].astype(np.uint64) << np.uint64(16) | whole[side][some]
+            order = np.argsort(key, kind="stable")
+            some, first = some[order], _groups(key[order])
+            if len(some):
+                docs = whole["doc"][some]
+                shared = np.minimum.reduceat(docs, first) != np.maximum.reduceat(docs, first)
+                several[some[np.repeat(shared, np.diff(np.append(first, len(some))))]] = True
+        return whole[several]
 
 
 def _pack(entries: np.ndarray, shards: int, settled: bool, single: bool) -> Iterator[dict]:
@@ -189,20 +200,21 @@ def _pack(entries: np.ndarray, shards: int, settled: bool, single: bool) -> Iter
             own = entries[part]
             first = np.flatnonzero(np.append(True, (own["doc"][1:] != own["doc"][:-1]) | (own["row"][1:] != own["row"][:-1])))
             step = np.diff(own["start"], prepend=np.int32(0)).astype(np.int32).view(np.uint8).reshape(-1, 4).T
-            code, anchor = (own["code"][:0], own["anchor"][:0]) if settled else (own["code"], own["anchor"][: 0 if single else None])
-            values = anchor, code, np.ascontiguousarray(step), own["n"].astype(np.uint8), own["doc"][first], own["row"][first], np.diff(np.append(first, len(own))).astype(np.int32)
+            code, sides = own["code"][: 0 if settled else None], own[: 0 if settled or single else None]
+            values = sides["anchor"], code, sides["left"], sides["right"], np.ascontiguousarray(step), own["n"].astype(np.uint8), own["doc"][first], own["row"][first], np.diff(np.append(first, len(own))).astype(np.int32)
             yield {"shard": int(shard[part[0]]), "settled": settled} | {k: v.tobytes() for k, v in zip(_PARTS, values)}
 
 
 def _unpack(row: dict) -> np.ndarray:
-    kinds = np.uint32, np.uint64, np.uint8, np.uint8, np.int64, np.int64, np.int32
-    anchor, code, step, n, doc, text, size = (np.frombuffer(row[c], kind) for c, kind in zip(_PARTS, kinds))
+    kinds = np.uint32, np.uint64, np.uint16, np.uint16, np.uint8, np.uint8, np.int64, np.int64, np.int32
+    anchor, code, left, right, step, n, doc, text, size = (np.frombuffer(row[c], kind) for c, kind in zip(_PARTS, kinds))
     out = np.zeros(len(n), _ENTRY)
     out["start"] = np.cumsum(np.ascontiguousarray(step.reshape(4, -1).T).view(np.int32).ravel())
     out["n"], out["doc"], out["row"] = n, np.repeat(doc, size), np.repeat(text, size)
     if len(code):
         out["code"] = code
-        out["anchor"] = anchor if len(anchor) else 0
+    if len(anchor):
+        out["anchor"], out["left"], out["right"] = anchor, left, right
     return out
 
 
