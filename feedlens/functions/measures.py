@@ -20,8 +20,11 @@ def pct_or_zero(n: Column, total: Column) -> Column:
     return F.when(total > 0, pct(n, total)).otherwise(F.lit(0)).cast("decimal(5,2)")
 
 
-def label_counts(label: Column) -> list[Column]:
-    """Aggregates counting each label exactly, plus the total of all rows."""
+def label_counts(label: Column, rows: Column | None = None) -> list[Column]:
+    """Aggregates counting each label exactly, plus the total of all rows; each row counts once, or as ``rows`` says."""
+    if rows is not None:
+        some = [F.sum(F.when(label == name, rows).otherwise(0)).cast("bigint").alias(f"{name}_count") for name in LABELS]
+        return some + [F.sum(rows).cast("bigint").alias("total_count")]
     counts = [F.count_if(label == name).cast("bigint").alias(f"{name}_count") for name in LABELS]
     return counts + [F.count(F.lit(1)).cast("bigint").alias("total_count")]
 

@@ -116,16 +116,27 @@ def dim_date(articles: DataFrame) -> DataFrame:
     return calendar_rows(days)
 
 
+def _one_per_key(articles: DataFrame, carry: list[str]) -> DataFrame:
+    """Of two articles that share an event key, the one loaded last, a NULL link losing a tie.
+
+    Only a NULL and an empty link published at one time give one key, so only such rows are grouped.
+    """
+    unnamed = F.coalesce("link", F.lit("")) == ""
+    row = F.struct(*[F.col(c) for c in articles.columns])
+    last = articles.where(unnamed).groupBy("published_at", *carry).agg(F.max_by(row, F.struct("load_timestamp", "link")).alias("row"))
+    return articles.where(~unnamed).unionByName(last.select("row.*"))
+
+
 def article_events(
     articles: DataFrame, sources: DataFrame, dates: DataFrame, carry: list[str] | None = None
 ) -> DataFrame:
     """The event fact: one row per article with its key, dimension keys and word counts.
 
     Dimension keys are looked up by left joins, so a name or day without a dimension row gets
-    NULL. Both dimensions are broadcast after a row-count check. ``carry`` keeps extra article
-    columns at the end.
+    NULL. ``carry`` keeps extra article columns at the end; articles that differ in them may share a key.
     """
     carry = carry or []
+    articles = _one_per_key(articles, carry)
     s = sources.select(F.col("source_name").alias("_sname"), "source_id")
     d = dates.select(F.col("full_date").alias("_day"), "date_key")
     joined = (

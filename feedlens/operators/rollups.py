@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from feedlens.functions.measures import LABELS, MEASURES, label_counts, pct_or_zero, shares
 
 
-def label_rollup(df: DataFrame, keys: Sequence[Column], label: Column) -> DataFrame:
+def label_rollup(df: DataFrame, keys: Sequence[Column], label: Column, rows: Column | None = None) -> DataFrame:
     """Count each label and all rows per key and add the rounded shares (NULL for no rows).
 
     A NULL or unrecognised label counts toward the total only; NULL keys form their own group.
-    One ``groupBy`` with partial aggregation, so hot days or sources are combined map-side.
+    ``rows`` says how many rows each stands for, if not one. One ``groupBy`` with partial aggregation, so hot days or sources are combined map-side.
     """
-    agg = df.groupBy(*keys).agg(*label_counts(label))
+    agg = df.groupBy(*keys).agg(*label_counts(label, rows))
     key_names = agg.columns[: len(keys)]
     return agg.select(*key_names, *[f"{n}_count" for n in LABELS], "total_count", *shares())
 
@@ -54,6 +54,25 @@ def overall_sentiment(scored: DataFrame) -> DataFrame:
     return source_sentiment(scored, overall_label())
 
 
+#: What the daily reports distinguish; ``n`` counts the articles of each combination.
+COUNTED = ["date", "source_id", "title_label", "overall_label"]
+
+
+def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``COUNTED`` and ``n``: each article of ``after`` adds 1, and its earlier score in ``before`` takes 1 away."""
+    counted = lambda scored, n: scored.select(publish_date().alias("date"), "source_id", F.col("title_sentiment_label").alias("title_label"), overall_label().alias("overall_label"), F.lit(n).cast("bigint").alias("n"))
+    return counted(after, 1).union(counted(before, -1)).groupBy(*COUNTED).agg(F.sum("n").alias("n")).where("n != 0")
+
+
+def counted_reports(counts: DataFrame) -> dict[str, DataFrame]:
+    """The daily, per-source and overall reports from ``COUNTED`` and ``n``, as from the scored articles."""
+    date, source, n = F.col("date"), F.col("source_id"), F.col("n")
+    reports = {"daily_sentiment": label_rollup(counts, [date], F.col("title_label"), n)}
+    for name, label in (("source_sentiment", "title_label"), ("overall_sentiment", "overall_label")):
+        reports[name] = label_rollup(counts, [date, source], F.col(label), n).withColumn("date_source", date_source(date, source))
+    return reports
+
+
 def report_order(df: DataFrame) -> DataFrame:
     """Newest day first, then source name ascending with NULL as the highest value."""
     return df.orderBy(F.col("date").desc(), F.col("source_name").asc_nulls_last())

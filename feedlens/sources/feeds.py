@@ -32,9 +32,9 @@ _MISC = r"\s++|<\?.*?\?>|<!--.*?-->"
 # a document type declaration, which may hold declarations in brackets.
 _ROOT_NAME = rf"(?s)^(?:{_MISC}|<!DOCTYPE[^\[>]*+(?:\[[^\]]*+\][^>]*+)?>)*+<([A-Za-z_][-\w.:]*)"
 
-# The end of a feed's root element with anything but comments and the like after it. Comments and
+# The end of the root element with anything but comments and the like after it. Comments and
 # CDATA sections may quote such an end.
-_MORE_AFTER_ROOT = rf"(?s)</(?:rss|feed)\s*+>(?:{_MISC})*+(?!\z)"
+_MORE_AFTER_ROOT = {root: rf"(?s)</{root}\s*+>(?:{_MISC})*+(?!\z)" for root in ("rss", "feed")}
 _QUOTED = r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->"
 
 REJECT_REASONS = ["no_body", "malformed", "not_a_feed", "http_error"]
@@ -56,7 +56,9 @@ def parse_documents(polls: DataFrame, xml_col: str = "xml") -> DataFrame:
     doc = F.from_xml(x, FEED_SCHEMA, _XML_OPTIONS)
     root = F.regexp_extract(x, _ROOT_NAME, 1)
     parsed = polls.withColumn("doc", doc).withColumn("root", root)
-    more = x.rlike(_MORE_AFTER_ROOT) & F.regexp_replace(x, _QUOTED, "").rlike(_MORE_AFTER_ROOT)
+    more = F.lit(False)
+    for name, pattern in _MORE_AFTER_ROOT.items():
+        more |= (F.col("root") == name) & x.rlike(pattern) & F.regexp_replace(x, _QUOTED, "").rlike(pattern)
     reason = (
         F.when(x.isNull(), F.lit("no_body"))
         .when(F.col("doc._corrupt_record").isNotNull() | (F.col("root") == "") | more, F.lit("malformed"))

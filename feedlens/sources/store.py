@@ -20,7 +20,13 @@ PARTITION = "pdate"
 
 
 class ParquetStore:
-    """Tables under one root folder, each in ``<root>/<name>``."""
+    """Tables under one root folder.
+
+    A table is a folder with one subfolder for each version and a folder ``_versions`` of empty
+    files, whose names number the versions; the highest number is the current one. A new version
+    is written in full before its file is created, so whoever reads finds a whole table, also if
+    the writer stops at any point.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -32,12 +38,27 @@ class ParquetStore:
         p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def versions(self, name: str) -> list[str]:
+        """The table's versions as ``<number>-<folder>``, the current one last."""
+        p, fs = self._file_system(f"{self.root}/{name}/_versions")
+        return sorted(f.getPath().getName() for f in fs.listStatus(p) if f.getPath().getName()[0] != ".") if fs.exists(p) else []
+
+    def path(self, name: str) -> str | None:
+        """The folder of the table's current version."""
+        versions = self.versions(name)
+        return f"{self.root}/{name}/{versions[-1].partition('-')[2]}" if versions else None
+
+    def data_files(self, name: str) -> int:
+        """How many files the current version holds."""
+        path = self.path(name)
+        return len(self.spark.read.parquet(path).inputFiles()) if path and self.exists(name) else 0
 
     def exists(self, name: str) -> bool:
         """Whether the table holds files; an empty partitioned write leaves a folder without any."""
-        p, fs = self._file_system(self.path(name))
+        path = self.path(name)
+        if path is None:
+            return False
+        p, fs = self._file_system(path)
         return fs.exists(p) and any(f.getPath().getName()[0] not in "_." for f in fs.listStatus(p))
 
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame | None:
@@ -49,23 +70,30 @@ class ParquetStore:
             return self.spark.createDataFrame([], like.schema)
         return None
 
-    def replace(self, name: str, df: DataFrame) -> None:
+    def replace(self, name: str, df: DataFrame, partition: Column | None = None) -> None:
         """Replace the table in full, also with content computed from itself.
 
-        The new version is written beside the old one and takes its place by renaming, so a
-        failed write leaves the old table as it was. The old version is then removed if this
-        store wrote it; one that it found stays beside the table as ``<name>.previous-<id>``.
+        The version before stays for those who still read it. Older ones that this store wrote are
+        removed; of others, ``versions`` tells which are no longer current.
         """
-        next_, previous = (f"{self.path(name)}.{kind}-{uuid.uuid4().hex}" for kind in ("next", "previous"))
-        df.write.parquet(next_)
-        table, fs = self._file_system(self.path(name))
-        if fs.exists(table) and not fs.rename(table, self._file_system(previous)[0]):
-            raise OSError(f"could not move the old version of {name}")
-        if not fs.rename(self._file_system(next_)[0], table):
-            raise OSError(f"could not put the new version of {name} in place; the old one is {previous}")
-        if name in self._written and fs.exists(self._file_system(previous)[0]):
-            fs.delete(self._file_system(previous)[0], True)
-        self._written.add(name)
+        before, folder = self.versions(name), uuid.uuid4().hex
+        self._write_to(f"{self.root}/{name}/{folder}", df, partition, "errorifexists")
+        version = f"{int(before[-1].partition('-')[0]) + 1 if before else 1:012}-{folder}"
+        self._publish(name, version)
+        for old in [v for v in before[:-1] if v in self._written]:
+            for path in (f"{self.root}/{name}/_versions/{old}", f"{self.root}/{name}/{old.partition('-')[2]}"):
+                p, fs = self._file_system(path)
+                fs.delete(p, True)
+            self._written.remove(old)
+
+    def _publish(self, name: str, version: str) -> None:
+        p, fs = self._file_system(f"{self.root}/{name}/_versions/{version}")
+        fs.create(p, False).close()
+        self._written.add(version)
+
+    def append(self, name: str, rows: DataFrame, partition: Column | None = None) -> None:
+        """Add rows as new files; stored files stay as they are."""
+        self._write_by(rows, partition, name, "append")
 
     def upsert(self, name: str, updates: DataFrame, key: str, date_col: str | None = None) -> None:
         """Matching keys are updated, new keys inserted, nothing deleted.
@@ -82,7 +110,7 @@ class ParquetStore:
         """
         stored = self.read(name)
         if stored is None:
-            self._write_by(updates, partition, name, "overwrite")
+            self.replace(name, updates, partition)
             return
         if partition is None:
             self.replace(name, inc.upsert(stored, updates, key))
@@ -110,11 +138,11 @@ class ParquetStore:
         """Append rows whose ``column`` sorts above the stored maximum (``floor`` if empty)."""
         stored = self.read(name)
         if stored is None:
-            rows.write.mode("append").parquet(self.path(name))
+            self.append(name, rows)
             return
         with Scratch(self.spark) as scratch:
             new = scratch.materialize(inc.rows_above(rows, stored, column, floor), f"{name}-new")
-            new.write.mode("append").parquet(self.path(name))
+            self.append(name, new)
 
     def replace_keys(self, name: str, rows: DataFrame, date_col: str) -> None:
         """Rewrite only the days present in ``rows``; other days stay as stored."""
@@ -125,15 +153,22 @@ class ParquetStore:
         self._write_by(df, part, name, mode)
 
     def _write_by(self, df: DataFrame, partition: Column | None, name: str, mode: str) -> None:
+        path = self.path(name)
+        if path is None or partition is None and mode == "dynamic":
+            self.replace(name, df, partition)
+        else:
+            self._write_to(path, df, partition, mode)
+
+    @staticmethod
+    def _write_to(path: str, df: DataFrame, partition: Column | None, mode: str) -> None:
         if partition is None:
-            df.write.mode("overwrite" if mode == "dynamic" else mode).parquet(self.path(name))
+            df.write.mode(mode).parquet(path)
             return
         # Rebalancing on the partition column lets adaptive execution merge small days into few
         # files and split a hot day over several tasks.
-        out = df.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
-        writer = out.write.partitionBy(PARTITION)
+        writer = df.withColumn(PARTITION, partition).hint("rebalance", PARTITION).write.partitionBy(PARTITION)
         if mode == "dynamic":
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         else:
             writer = writer.mode(mode)
-        writer.parquet(self.path(name))
+        writer.parquet(path)

@@ -1,15 +1,17 @@
 """Keeping articles, facts and daily reports current while staging arrives as a stream.
 
-Each micro-batch is applied by ``refresh_batch`` from ``foreachBatch``: only the links of the
-batch are re-deduplicated against their stored best copy, the touched events, features and
-scores are upserted, and only the publish days they touch are recounted. Every step is an
-idempotent upsert or partition rewrite, so a micro-batch replayed after a failure gives the same
-tables.
+Each micro-batch is applied by ``refresh_batch`` from ``foreachBatch``. Its copies of links are
+appended, and only its links are looked up among the stored copies. The touched events, features
+and scores are upserted. The three daily reports follow by signed changes: each article's new labels
+are added and its earlier ones taken away. Each day keeps the name of the batch that changed it
+last, so a micro-batch that is replayed after a failure counts once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import articles as art
@@ -22,43 +24,77 @@ from feedlens.sources.store import PARTITION, ParquetStore
 from feedlens.sources.tables import read_table
 from feedlens.streaming.streams import Sink, table_stream
 
-# Buckets of the stored best copy per link (the table is partitioned by link hash).
-LINK_BUCKETS = 64
-
-def link_bucket(link: Column) -> Column:
-    return F.pmod(F.xxhash64(F.coalesce(link, F.lit(""))), F.lit(LINK_BUCKETS)).cast("int")
-
+# Files of the stored link copies from which they are merged into one copy for each link.
+MERGE_FILES = 500
 
 MODES = ("recompute", "append_above")
 
 
 def refresh_batch(
-    store: ParquetStore, batch: DataFrame, lexicon: DataFrame, as_of=AS_OF, mode: str = "recompute"
+    store: ParquetStore, batch: DataFrame, lexicon: DataFrame, as_of=AS_OF, mode: str = "recompute", name: str | None = None
 ) -> None:
     """Apply one batch of staging rows to the store.
 
-    ``recompute`` upserts features and scores and recounts every publish day the batch touches,
-    so late articles are counted. ``append_above`` keeps the original jobs' policies: features
+    ``recompute`` upserts features and scores and changes the reports of every publish day the
+    batch touches, so late articles are counted. A batch that is applied again after a failure must
+    have the same ``name``. ``append_above`` keeps the original jobs' policies: features
     and scores are insert-only and only days after the stored daily mark are appended.
     The batch's intermediate tables are written once and removed when the batch is applied.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     with Scratch(store.spark) as scratch:
-        _apply(store, batch, lexicon, as_of, scratch.materialize, mode)
+        _apply(store, batch, lexicon, as_of, scratch.materialize, mode, name or uuid.uuid4().hex)
 
 
-def _apply(store: ParquetStore, batch: DataFrame, lexicon: DataFrame, as_of, materialize, mode) -> None:
-    spark = store.spark
-    entries = materialize(flatten_entries(batch), "batch-entries")
-    links = entries.select(F.col("link").alias("_l")).distinct()
-    stored = store.read("kept")
-    candidates = entries
+def _latest_copies(store: ParquetStore, entries: DataFrame, materialize) -> DataFrame:
+    """The best copy of each link of ``entries`` among them and all stored before; stores theirs.
+
+    Copies are appended by load day, so a batch leaves older files alone. Storing a copy again does no harm.
+    """
+    load_day = F.to_date("load_timestamp")
+    own = materialize(art.latest_per_link(entries), "batch-copies")
+    stored = store.read("link_copies")
+    copies = own
     if stored is not None:
-        mine = stored.join(links, stored["link"].eqNullSafe(links["_l"]), "left_semi")
-        candidates = entries.unionByName(mine.select(*entries.columns))
-    kept = materialize(art.latest_per_link(candidates), "batch-kept")
-    store.upsert_by("kept", kept, "link", link_bucket(F.col("link")))
+        links = own.select(F.col("link").alias("_l"))
+        copies = own.unionByName(stored.join(links, stored["link"].eqNullSafe(links["_l"]), "left_semi"))
+    kept = materialize(art.latest_per_link(copies), "batch-kept")
+    store.append("link_copies", own, load_day)
+    if store.data_files("link_copies") > MERGE_FILES:
+        store.replace("link_copies", art.latest_per_link(store.read("link_copies")), load_day)
+    return kept
+
+
+def _of_days(store: ParquetStore, table: str, days: DataFrame) -> DataFrame | None:
+    """The stored rows of some publish days (column ``_d``), read from their partitions only."""
+    if not store.exists(table):
+        return None
+    stored = store.spark.read.parquet(store.path(table))
+    return stored.join(days, stored[PARTITION] == days["_d"], "left_semi").drop(PARTITION)
+
+
+def _change_reports(store: ParquetStore, scored: DataFrame, materialize, name: str) -> None:
+    """Bring the reports up to the batch's scores, which must not be stored yet."""
+    days = materialize(scored.select(F.to_date("published_at").alias("_d")).distinct(), "batch-days")
+    before = _of_days(store, "article_sentiment", days)
+    before = scored.limit(0) if before is None else before.join(scored.select("event_id"), "event_id", "left_semi")
+    counts = rollups.label_changes(before, scored)
+    stored = _of_days(store, "label_counts", days)
+    if stored is not None:
+        done = stored.where(F.col("batch") == name).select("date").distinct()
+        counts = counts.unionByName(stored.drop("batch")).join(done, "date", "left_anti")
+    counts = counts.groupBy(*rollups.COUNTED).agg(F.sum("n").alias("n")).where("n > 0").withColumn("batch", F.lit(name))
+    store.replace_keys("label_counts", materialize(counts, "batch-counts"), "date")
+    current = _of_days(store, "label_counts", days)
+    if current is not None:
+        for report, rows in rollups.counted_reports(materialize(current, "batch-days-counts")).items():
+            store.replace_keys(report, rows, "date")
+
+
+def _apply(store: ParquetStore, batch: DataFrame, lexicon: DataFrame, as_of, materialize, mode: str, name: str) -> None:
+    entries = materialize(flatten_entries(batch), "batch-entries")
+    kept = _latest_copies(store, entries, materialize)
 
     changed = art.clean_kept(kept)
     fresh_sources = marts.dim_source(changed, as_of)
@@ -93,13 +129,9 @@ def _apply(store: ParquetStore, batch: DataFrame, lexicon: DataFrame, as_of, mat
         return
     store.upsert("article_features", features, "event_id", "published_at")
     scored = materialize(sentiment.article_sentiment(features, lexicon), "batch-scores")
+    _change_reports(store, scored, materialize, name)
     store.upsert("article_sentiment", scored, "event_id", "published_at")
 
-    touched = scored.select(F.to_date("published_at").alias("_d")).distinct()
-    all_scores = spark.read.parquet(store.path("article_sentiment"))
-    affected = all_scores.join(touched, all_scores[PARTITION] == touched["_d"], "left_semi").drop(PARTITION)
-    store.replace_keys("daily_sentiment", rollups.daily_sentiment(affected), "date")
-
 
 def start_refresh(
     spark: SparkSession,
@@ -117,7 +149,7 @@ def start_refresh(
     lexicon = materialize(lexicon, "lexicon")
     stream = table_stream(spark, source, max_files=max_files)
     writer = stream.writeStream.option("checkpointLocation", sink.checkpoint).foreachBatch(
-        lambda df, _id: refresh_batch(store, df, lexicon, mode=mode)
+        lambda df, batch_id: refresh_batch(store, df, lexicon, mode=mode, name=f"{sink.checkpoint}#{batch_id}")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
@@ -158,7 +190,7 @@ def start_scheduled_cycles(
     def cycle(_batch: DataFrame, batch_id: int) -> None:
         staging = spark.read.parquet(staging_path)
         report = refresh_cycle(spark, store, staging, lexicon).withColumn("batch_id", F.lit(batch_id))
-        report.write.mode("append").parquet(store.path("refresh_reports"))
+        store.append("refresh_reports", report)
 
     writer = arrivals.writeStream.option("checkpointLocation", sink.checkpoint).foreachBatch(cycle)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)

@@ -51,8 +51,32 @@ def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path):
     assert store.read("t").count() == 5
     store.replace("t", store.read("t").where("id > 1"))
     assert store.read("t").count() == 3
-    ParquetStore(spark, str(tmp_path)).replace("t", spark.range(1))
-    assert len([p for p in tmp_path.iterdir() if ".previous-" in p.name]) == 1  # found, not made, by that store
+    other = ParquetStore(spark, str(tmp_path))
+    for n in range(1, 5):
+        other.replace("t", spark.range(n))
+    # the two versions that the first store wrote, and the last two of the other one
+    assert len(other.versions("t")) == 4 and other.read("t").count() == 4
+
+
+@pytest.mark.parametrize("stop", ["_write_to", "_publish"])
+def test_readers_find_a_whole_table_wherever_the_writer_stops(spark, tmp_path, monkeypatch, stop):
+    store = ParquetStore(spark, str(tmp_path))
+    store.replace("t", spark.range(5))
+    reader = store.read("t")
+    write = getattr(ParquetStore, stop)
+
+    def stopped(*args):
+        if stop == "_write_to":
+            write(*args)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(ParquetStore, stop, staticmethod(stopped) if stop == "_write_to" else stopped)
+        with pytest.raises(KeyboardInterrupt):
+            store.replace("t", spark.range(9))
+        assert ParquetStore(spark, str(tmp_path)).read("t").count() == 5
+    store.replace("t", spark.range(7))
+    assert ParquetStore(spark, str(tmp_path)).read("t").count() == 7 and reader.count() == 5
 
 
 def test_an_empty_first_write_can_be_read_and_upserted(spark, tmp_path):

@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from feedlens.operators import rollups
 from feedlens.plans import refresh
 from feedlens.session import scratch_path
 from feedlens.sources import queue
@@ -225,3 +226,50 @@ def test_landing_writes_nothing_for_an_empty_batch(spark):
     files = [f for _, _, fs in os.walk(data) for f in fs if f.endswith(".json")] if os.path.isdir(data) else []
     assert files == []
     assert spark.read.parquet(quarantine.path).count() == 1
+
+
+def _labelled(rows):
+    """Staging rows from (link, title, source, publish day, load hour), with made-up texts."""
+    load = dt.datetime(2025, 10, 20, tzinfo=UTC)
+    return [
+        (str(k), json.dumps({"title": title, "summary": "good", "link": link, "published": f"2025-10-{day:02}T08:00:00Z", "source": source}), load + dt.timedelta(hours=hour))
+        for k, (link, title, source, day, hour) in enumerate(rows)
+    ]
+
+
+BATCHES = [
+    [("a", "good", "S", 1, 0), ("b", "bad", "S", 1, 0), ("c", "plain", "T", 2, 0), (None, "good", None, 2, 0)],
+    [("a", "bad", "S", 1, 1), ("b", "bad", "T", 1, 1), ("d", "good", "T", 3, 1)],  # another label, another source
+    [("e", "good", "S", 1, 2), ("a", "good", "S", 1, 0), ("", "bad", None, 2, 2)],  # late, an older copy, the key of a NULL link
+]
+
+
+def _reports_match(store):
+    scored = store.read("article_sentiment")
+    full = {"daily_sentiment": rollups.daily_sentiment, "source_sentiment": rollups.source_sentiment, "overall_sentiment": rollups.overall_sentiment}
+    for name, rebuild in full.items():
+        want = rebuild(scored)
+        assert sorted(map(str, store.read(name).select(*want.columns).collect())) == sorted(map(str, want.collect())), name
+
+
+def test_all_reports_equal_a_rebuild_after_every_batch(spark, lexicon, monkeypatch):
+    schema = "id string, rss_entry string, load_timestamp timestamp"
+    store = ParquetStore(spark, scratch_path(spark, "changes"))
+    files = set()
+    for n, rows in enumerate(BATCHES):
+        batch = spark.createDataFrame(_labelled(rows), schema)
+        if n == 1:  # stops before the scores are stored, and is applied again
+            with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+                upsert = store.upsert
+                m.setattr(store, "upsert", lambda name, *a: (_ for _ in ()).throw(KeyboardInterrupt) if name == "article_sentiment" else upsert(name, *a))
+                stream_refresh.refresh_batch(store, batch, lexicon, name="second")
+        stream_refresh.refresh_batch(store, batch, lexicon, name=["first", "second", "third"][n])
+        _reports_match(store)
+        before, files = files, set(spark.read.parquet(store.path("link_copies")).inputFiles())
+        assert before < files
+    daily = {r.date.day: (r.positive_count, r.neutral_count, r.negative_count) for r in store.read("daily_sentiment").collect()}
+    assert daily == {1: (1, 0, 2), 2: (0, 1, 1), 3: (1, 0, 0)}
+    monkeypatch.setattr(stream_refresh, "MERGE_FILES", 1)
+    stream_refresh.refresh_batch(store, spark.createDataFrame(_labelled([("a", "good", "S", 1, 9)]), schema), lexicon)
+    _reports_match(store)
+    assert sorted(r.link or "" for r in store.read("link_copies").collect()) == ["", "", "a", "b", "c", "d", "e"]
