@@ -4,17 +4,19 @@ A model is any object with ``predict(texts: list[str]) -> list[tuple[str, float]
 confidence), made by a picklable zero-argument factory. The factory runs once per Python worker
 process (keyed by its ``cache_key`` attribute when it has one) and the model is reused for every
 Arrow batch that worker scores; text arrives in
-Arrow batches and is scored in chunks of ``batch_size``.
+Arrow batches and is scored in chunks of ``batch_size``, or of the model's own ``batch_size`` if it has one.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-import math
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,43 +49,37 @@ class BagOfWordsModel:
 
     P and N are the intercepts plus the weights of every token occurrence found in the table;
     the label is POSITIVE when P > N, else NEGATIVE, with confidence 1 / (1 + exp(-|P - N|)).
-    Tokens are the space-separated words of normalised text.
+    Tokens are the space-separated words of normalised text, which holds letters and spaces only.
+    All tokens of a batch are looked up at once.
     """
 
+    #: Texts that one call takes.
+    batch_size = 10_000
+
     def __init__(self, weights: dict[str, tuple[float, float]]):
-        self.bias = weights.get(BIAS_TOKEN, (0.0, 0.0))
-        self.weights = weights
+        weights = {BIAS_TOKEN: (0.0, 0.0)} | weights
+        self.tokens = pa.array(weights)
+        self.weights = np.array([*weights.values(), (0.0, 0.0)])  # the last for tokens without weights
 
-    @classmethod
-    def from_parquet(cls, path: str) -> "BagOfWordsModel":
-        import pyarrow.parquet as pq
+    def predict(self, texts: list[str]) -> list[tuple[str, float]]:
+        words = pc.split_pattern(pa.array([f"{BIAS_TOKEN} {text or ''}" for text in texts], pa.string()), " ")
+        known = pc.fill_null(pc.index_in(words.flatten(), self.tokens), len(self.tokens)).to_numpy()
+        owner = np.repeat(np.arange(len(texts)), np.diff(words.offsets.to_numpy()))
+        p, n = (np.bincount(owner, self.weights[known, k], len(texts)) for k in (0, 1))
+        return list(zip(np.where(p > n, "POSITIVE", "NEGATIVE").tolist(), (1 / (1 + np.exp(-np.abs(p - n)))).tolist()))
 
-        table = pq.read_table(path, columns=["token", "positive_weight", "negative_weight"])
-        d = table.to_pydict()
-        return cls({t: (p, n) for t, p, n in zip(d["token"], d["positive_weight"], d["negative_weight"])})
 
-    def predict(self, texts: list[str]) -> list[tuple[str, float]]:
-        out = []
-        w = self.weights
-        for text in texts:
-            p, n = self.bias
-            for tok in (text or "").split(" "):
-                hit = w.get(tok)
-                if hit is not None and tok != BIAS_TOKEN:
-                    p += hit[0]
-                    n += hit[1]
-            margin = abs(p - n)
-            out.append(("POSITIVE" if p > n else "NEGATIVE", 1.0 / (1.0 + math.exp(-margin))))
-        return out
-
-
-def bag_of_words_factory(weights_path: str) -> Callable[[], BagOfWordsModel]:
-    """A factory loading the stand-in model from its Parquet weight table (on every worker)."""
+def bag_of_words_factory(weights: DataFrame) -> Callable[[], BagOfWordsModel]:
+    """A factory of the stand-in model with the weights ``token``, ``positive_weight`` and ``negative_weight``.
+
+    The vocabulary is read by Spark and sent to the workers, so it has to fit into one worker's memory.
+    """
+    rows = {r[0]: (r[1], r[2]) for r in weights.select("token", "positive_weight", "negative_weight").collect()}
 
     def make() -> BagOfWordsModel:
-        return BagOfWordsModel.from_parquet(weights_path)
+        return BagOfWordsModel(rows)
 
-    make.cache_key = ("bag_of_words", weights_path)
+    make.cache_key = ("bag_of_words", hashlib.sha256(repr(sorted(rows.items())).encode()).hexdigest())
     return make
 
 
@@ -94,11 +90,12 @@ def classify(text: Column, make_model: Callable[[], object], batch_size: int = 1
     @F.pandas_udf("label string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = _model(make_model)
+        size = getattr(model, "batch_size", batch_size)
         for texts in batches:
             values = texts.where(texts.notna(), None).tolist()
             results: list[tuple[str, float]] = []
-            for i in range(0, len(values), batch_size):
-                results.extend(model.predict(values[i : i + batch_size]))
+            for i in range(0, len(values), size):
+                results.extend(model.predict(values[i : i + size]))
             yield pd.DataFrame(results, columns=["label", "score"]) if results else pd.DataFrame(
                 {"label": pd.Series([], dtype=object), "score": pd.Series([], dtype=float)}
             )
@@ -185,8 +182,6 @@ class OnnxTextClassifier:
         return cls(session, tokenizer, labels, config["max_position_embeddings"], config["pad_token_id"])
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
-        import numpy as np
-
         windows = [[e, *e.overflowing] for e in self.tokenizer.encode_batch([t or "" for t in texts])]
         owner = np.repeat(np.arange(len(texts)), [len(w) for w in windows])
         encoded = [e for w in windows for e in w]

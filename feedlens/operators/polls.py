@@ -29,11 +29,6 @@ def first_poll_entries(entries: DataFrame, seen: DataFrame) -> DataFrame:
     return joined.drop("_link", "_poll")
 
 
-def remember(seen: DataFrame, published: DataFrame) -> DataFrame:
-    """The saved seen set after publishing: old links plus published links, once each."""
-    return seen.select("link").unionByName(published.select("link")).distinct()
-
-
 def number_within(df: DataFrame, group: str, order: list[str], poll: str = "poll_id") -> DataFrame:
     """Add ``seq``, the 1-based row number within ``group`` in ``order``.
 

@@ -9,9 +9,10 @@ from feedlens.functions.feedtime import parse_feed_time
 from feedlens.functions.measures import pct
 from feedlens.operators import marts, polls
 from feedlens.plans.warehouse import AS_OF, Warehouse
-from feedlens.session import configure, materialize
+from feedlens.session import configure, materialize, scratch_path
 from feedlens.sources import feeds, landing, queue
 from feedlens.sources.staging import flatten_entries, ENTRY_FIELDS, staging_rows
+from feedlens.sources.store import ParquetStore
 from feedlens.sources.tables import read_table, spread
 
 
@@ -44,9 +45,25 @@ def poll_new_entries(spark: SparkSession, root: str) -> DataFrame:
     return _published(spark, root).select("poll_id", "position", *ENTRY_FIELDS)
 
 
+def publish_polls(store: ParquetStore, entries: DataFrame) -> DataFrame:
+    """Publish poll entries whose link the store's ``seen_links`` lacks, and save their links there.
+
+    ``entries`` have ``fetched_at`` beside the entry columns. What is published is written first and then
+    remembered, so after a stop in between it is published once more, and never lost. New links are
+    appended; the next run, also in another process, resumes from them.
+    """
+    seen = store.read("seen_links", like=entries.select("link"))
+    published = materialize(polls.first_poll_entries(entries, seen), "published")
+    store.append("seen_links", published.select("link").distinct())
+    return published
+
+
 def seen_links_after_poll(spark: SparkSession, root: str) -> DataFrame:
     """The seen-link set saved after all polls."""
-    return polls.remember(read_table(spark, root, "seen_links"), _published(spark, root))
+    store = ParquetStore(spark, scratch_path(spark, "producer"))
+    store.replace("seen_links", read_table(spark, root, "seen_links").select("link").distinct())
+    publish_polls(store, _poll_entries(spark, root))
+    return store.read("seen_links")
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:

@@ -8,31 +8,43 @@ from pyspark.sql import functions as F
 from feedlens.functions.measures import pct
 from feedlens.operators import classify, rollups
 from feedlens.plans.warehouse import warehouse
+from feedlens.session import scratch_path
+from feedlens.sources.store import ParquetStore
 from feedlens.sources.tables import read_table
 
 # Rows of the capped manual scoring run.
 MANUAL_RUN_ROWS = 5000
 
 
-def _model(root: str):
-    return classify.bag_of_words_factory(f"{root.rstrip('/')}/predictor_weights.parquet")
+def _model(spark: SparkSession, root: str):
+    return classify.bag_of_words_factory(read_table(spark, root, "predictor_weights"))
+
+
+def replace_predictions(store: ParquetStore, features: DataFrame, make_model, limit: int | None = None) -> DataFrame:
+    """Score the articles and put the result in place of the store's ``article_predictions``, which it returns."""
+    store.replace("article_predictions", classify.article_predictions(features, make_model, limit))
+    return store.read("article_predictions")
+
+
+def _predictions(spark: SparkSession, root: str) -> DataFrame:
+    return classify.article_predictions(warehouse(spark, root, scored=False).features, _model(spark, root))
 
 
 def score_article_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Stand-in classifier predictions for every article's features."""
-    wh = warehouse(spark, root, scored=False)
-    return classify.article_predictions(wh.features, _model(root))
+    """The predictions table with the stand-in classifier's verdict on every article's features."""
+    store = ParquetStore(spark, scratch_path(spark, "predictions"))
+    return replace_predictions(store, warehouse(spark, root, scored=False).features, _model(spark, root))
 
 
 def capped_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Predictions for the 5,000 features with the smallest event keys."""
-    wh = warehouse(spark, root, scored=False)
-    return classify.article_predictions(wh.features, _model(root), limit=MANUAL_RUN_ROWS)
+    """The predictions table with the 5,000 features with the smallest event keys."""
+    store = ParquetStore(spark, scratch_path(spark, "predictions"))
+    return replace_predictions(store, warehouse(spark, root, scored=False).features, _model(spark, root), MANUAL_RUN_ROWS)
 
 
 def model_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Daily counts and shares of the classifier's predicted sentiment."""
-    preds = score_article_predictions(spark, root)
+    preds = _predictions(spark, root)
     return rollups.label_rollup(
         preds, [rollups.publish_date().alias("date")], classify.predicted_label_name(F.col("predicted_label"))
     )
@@ -41,7 +53,7 @@ def model_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
 def scorer_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC publish day, how often the lexicon's overall label matches the prediction."""
     wh = warehouse(spark, root)
-    preds = classify.article_predictions(wh.features, _model(root)).select("event_id", "predicted_label")
+    preds = classify.article_predictions(wh.features, _model(spark, root)).select("event_id", "predicted_label")
     lex = wh.sentiment.select(
         "event_id",
         "published_at",

@@ -19,8 +19,9 @@ from feedlens.functions.text import event_key
 from feedlens.operators import articles as art
 from feedlens.operators import incremental as inc
 from feedlens.operators import marts, rollups, sentiment
-from feedlens.session import configure, materialize
+from feedlens.session import configure, materialize, scratch_path
 from feedlens.sources.staging import flatten_entries, staging_payload
+from feedlens.sources.store import ParquetStore
 from feedlens.sources.tables import read_table, spread
 
 # As-of time of the source dimension's activity flag for the shipped table snapshot.
@@ -278,9 +279,15 @@ def publisher_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staging_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Staged rows that would break the article tests, with the first failing reason."""
+    """The quarantine table: staged rows that would break the article tests, with the first failing reason."""
     configure(spark)
-    staging = spread(read_table(spark, root, "rss_staging"))
+    store = ParquetStore(spark, scratch_path(spark, "quarantine"))
+    store.replace("staging_quarantine", unfit_rows(spread(read_table(spark, root, "rss_staging"))))
+    return store.read("staging_quarantine")
+
+
+def unfit_rows(staging: DataFrame) -> DataFrame:
+    """``id``, ``load_timestamp`` and ``reason`` of staged rows without a payload, a link or a title."""
     v = staging_payload(staging)
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     link = F.try_variant_get(v, "$.link", "string")

@@ -11,18 +11,17 @@ from pyspark.sql import functions as F
 from feedlens.operators import classify
 from feedlens.plans import scoring, warehouse
 from feedlens.session import scratch_path
+from feedlens.sources.store import ParquetStore
 
 
 @pytest.fixture(scope="module")
-def weights_path(spark):
-    path = scratch_path(spark, "weights")
+def weights(spark):
     rows = [("<bias>", 0.05, 0.0), ("good", 1.0, 0.1), ("bad", 0.0, 1.2), ("news", 0.1, 0.1)]
-    spark.createDataFrame(rows, "token string, positive_weight double, negative_weight double").coalesce(1).write.parquet(path)
-    return path
+    return spark.createDataFrame(rows, "token string, positive_weight double, negative_weight double")
 
 
-def test_model_sums_weights_per_occurrence(weights_path):
-    model = classify.BagOfWordsModel.from_parquet(weights_path)
+def test_model_sums_weights_per_occurrence(weights):
+    model = classify.bag_of_words_factory(weights)()
     (label, conf), (label2, conf2), (label3, conf3) = model.predict(["good good bad", "", "bad news"])
     p, n = 0.05 + 2.0, 0.2 + 1.2
     assert label == "POSITIVE" and conf == pytest.approx(1 / (1 + math.exp(-abs(p - n))))
@@ -35,12 +34,12 @@ def test_label_code(spark):
     assert [r[0] for r in df.select(classify.label_code(F.col("l"))).collect()] == [1, -1, 0, 0]
 
 
-def test_article_predictions_and_cap(spark, weights_path):
+def test_article_predictions_and_cap(spark, weights):
     t = dt.datetime(2025, 10, 6, tzinfo=dt.timezone.utc)
     rows = [(f"e{i:02d}", "Good NEWS!" if i % 2 else "bad", None if i % 3 else "https://x.y/good", "s", t)
             for i in range(12)]
     feats = spark.createDataFrame(rows, "event_id string, title string, summary string, source_id string, published_at timestamp")
-    make = classify.bag_of_words_factory(weights_path)
+    make = classify.bag_of_words_factory(weights)
     got = {r.event_id: r for r in classify.article_predictions(feats, make, batch_size=4).collect()}
     assert len(got) == 12
     assert got["e01"].predicted_sentiment == "POSITIVE" and got["e01"].predicted_label == 1
@@ -95,3 +94,19 @@ def test_exported_model_scores_every_article(spark, sf0001):
     scored = scoring.score_with_pretrained_model(spark, sf0001)
     features = warehouse.build_article_features(spark, sf0001)
     assert scored.where("abs(predicted_label) = 1 and confidence between 0.5 and 1").count() == features.count()
+
+
+def test_predictions_are_replaced_in_the_store(spark, weights):
+    t = dt.datetime(2025, 10, 6, tzinfo=dt.timezone.utc)
+    feats = spark.createDataFrame([(f"e{i}", "good", None, "s", t) for i in range(3)], "event_id string, title string, summary string, source_id string, published_at timestamp")
+    store = ParquetStore(spark, scratch_path(spark, "predictions"))
+    make = classify.bag_of_words_factory(weights)
+    assert scoring.replace_predictions(store, feats, make).count() == 3
+    assert [r.event_id for r in scoring.replace_predictions(store, feats, make, limit=1).collect()] == ["e0"]
+    assert store.read("article_predictions").columns == classify.PREDICTION_COLUMNS
+
+
+def test_texts_without_known_words_and_batches_without_texts(weights):
+    model = classify.bag_of_words_factory(weights)()
+    assert model.predict([]) == [] and [label for label, _ in model.predict([None, "unknown", " good"])] == ["POSITIVE"] * 3
+    assert classify.BagOfWordsModel({}).predict(["good"]) == [("NEGATIVE", 0.5)]

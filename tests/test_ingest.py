@@ -9,7 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators import polls
+from feedlens.plans import ingest
+from feedlens.session import scratch_path
 from feedlens.sources import feeds, landing, queue
+from feedlens.sources.store import ParquetStore
 
 UTC = dt.timezone.utc
 
@@ -57,6 +60,13 @@ def test_rss_and_atom_entries(poll_table):
     }
 
 
+def test_an_inner_element_may_have_the_name_of_another_root(spark):
+    inner = "<rss><channel><title>T</title><item><title>E</title><feed>n</feed><link>l</link></item></channel></rss>"
+    rows = [(1, "u", 200, inner), (2, "u", 200, inner + "<p>more</p>"), (3, "u", 200, "<feed><title>A</title><entry><title>E</title><rss>x</rss></entry></feed>")]
+    parsed = feeds.parse_documents(spark.createDataFrame(rows, "poll_id bigint, feed_url string, http_status int, xml string"))
+    assert {r.poll_id: r.reason for r in parsed.collect()} == {1: None, 2: "malformed", 3: None}
+
+
 def test_feed_rejects(poll_table):
     got = {r.poll_id: r.reason for r in feeds.rejects(feeds.parse_documents(poll_table)).collect()}
     assert got == {3: "malformed", 4: "not_a_feed", 5: "no_body", 6: "http_error"}
@@ -86,7 +96,12 @@ def test_first_poll_entries_match_sequential_loop(spark):
     got = sorted((r.poll_id, r.position) for r in polls.first_poll_entries(df, seen).collect())
     want, saved = _brute_publish(rows, ["a"])
     assert got == sorted((r["poll_id"], r["position"]) for r in want)
-    assert {r.link for r in polls.remember(seen, polls.first_poll_entries(df, seen)).collect()} == saved
+    store = ParquetStore(spark, scratch_path(spark, "producer"))
+    store.replace("seen_links", seen)
+    first, rest = df.where("poll_id > 8"), df.where("poll_id <= 8")  # the second run resumes from what the first one saved
+    runs = [ingest.publish_polls(ParquetStore(spark, store.root), some) for some in (first, rest, df)]
+    assert sorted((r.poll_id, r.position) for run in runs for r in run.collect()) == got and runs[2].isEmpty()
+    assert sorted(r.link or "" for r in store.read("seen_links").collect()) == sorted(link or "" for link in saved)
 
 
 def test_unseen_keeps_copies_within_a_poll(spark):

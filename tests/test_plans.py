@@ -26,7 +26,7 @@ def test_no_python_evaluation_outside_the_classifier(spark, sf0001, job):
 
 
 def test_classifier_runs_in_arrow_batches(spark, sf0001):
-    assert "ArrowEvalPython" in _plan(scoring.score_article_predictions(spark, sf0001))
+    assert "ArrowEvalPython" in _plan(scoring.model_daily_sentiment(spark, sf0001))
 
 
 def test_event_fact_broadcasts_both_dimensions(spark, sf0001):

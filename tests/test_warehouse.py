@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators import articles as art
+from feedlens.operators import marts
 from feedlens.plans.warehouse import Warehouse
 from feedlens.sources.staging import flatten_entries
 
@@ -126,3 +127,12 @@ def test_payload_keys_are_case_sensitive(spark):
     assert got["2"] == (None, None, dt.datetime(2025, 1, 1))
     assert got["3"] == (None, None, dt.datetime(2025, 1, 1))
     assert got["4"] == (None, None, dt.datetime(2025, 1, 1))
+
+
+def test_a_null_and_an_empty_link_of_one_time_are_one_event(spark):
+    at, later = (dt.datetime(2025, 10, 6, h, tzinfo=dt.timezone.utc) for h in (8, 9))
+    rows = [("1", None, "good", at), ("2", "", "bad", later), ("3", "x", "good", at)]
+    articles = spark.createDataFrame(rows, "id string, link string, title string, load_timestamp timestamp")
+    articles = articles.select("*", F.lit(at).alias("published_at"), F.lit("s").alias("summary"), F.lit("S").alias("source"))
+    events = marts.article_events(articles, marts.dim_source(articles, at), marts.dim_date(articles))
+    assert sorted((r.link, r.title) for r in events.collect()) == [("", "bad"), ("x", "good")]
