@@ -16,6 +16,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 #: Elements whose whole content is never article text.
 SKIPPED = frozenset("head nav header footer aside form button select textarea dialog menu iframe svg canvas object template noscript".split())
 #: Elements whose content is not markup.
-_RAW = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<!\[CDATA\[|<[!?][^>]*>")
+_RAW = re.compile(r"(?is)<!\[CDATA\[(.*?)(?:\]\]>|\Z)|<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe)\b[^>]*>.*?(?:</\2\s*>|\Z)|<[!?][^>]*>")
 _TAG = re.compile(r"""<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<(/?)([A-Za-z][A-Za-z0-9:-]*)([^>]*)>""")
 _NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 #: Classes, ids and roles that name a part of the page outside the article. Only whole names count:
@@ -38,6 +39,9 @@ _OUTSIDE = frozenset(
     main-menu main-nav nav-menu newsletter-signup related-articles related-posts related-stories share-buttons site-footer site-header
     site-nav social-links social-share widget-area""".split()
 )
+#: Words that put an element outside also in a name of several words, if the others only tell what kind of part it is.
+_OUTSIDE_WORDS = frozenset("ad ads advert adverts comment comments cookie disqus nav newsletter related share sharing sidebar social sponsor sponsored".split())
+_PART_WORDS = frozenset("area bar block box container group list module panel reader readers section site slot thread unit user widget wrap wrapper zone".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An open element of these is closed by the next of its kind.
@@ -54,6 +58,20 @@ SAME = 0.9
 _TABLE_BITS = 1 << 28
 
 
+def _without_raw(found: re.Match) -> str:
+    """What stands for content that isn't markup: character data as it is, nothing for a comment, which may be inside a word."""
+    if found[1] is not None:
+        return html.escape(found[1])
+    return " " if found[2] else ""
+
+
+@lru_cache(1 << 14)
+def _outside(name: str) -> bool:
+    """Whether a class, id or role names a part of the page outside the article."""
+    words = set(re.split("[-_]+", name))
+    return name in _OUTSIDE or bool(words & _OUTSIDE_WORDS) and words <= _OUTSIDE_WORDS | _PART_WORDS
+
+
 def page_lines(page: str) -> list[Line]:
     """The text of each block element with its place, in page order.
 
@@ -62,7 +80,7 @@ def page_lines(page: str) -> list[Line]:
     wrong order; an end tag closes the nearest open one. An article in an element whose names put it
     outside is the page's article if there is no other; else it is a comment or a teaser.
     """
-    page = _RAW.sub(" ", page)
+    page = _RAW.sub(_without_raw, page)
     lines: list[Line] = []
     text: list[str] = []
     stack: list[tuple[str, str]] = []
@@ -109,7 +127,7 @@ def _place(name: str, attributes: str, above: str) -> str:
     if above == _NAMED or name in ("html", "body") or name == "header" and inside:
         return above
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
-    return above if _OUTSIDE.isdisjoint(names.lower().split()) else _NAMED
+    return _NAMED if any(map(_outside, names.lower().split())) else above
 
 
 def common_lines(a: list[str], b: list[str]) -> list[int]:
