@@ -6,7 +6,8 @@ counts of its characters, which change by one in and one out at each step; where
 threshold of the string's character class, and no allow-list pattern matches the string, the
 windows form a span of kind ``entropy``. Long words and identifiers have nearly the entropy of
 random letters, but their letters follow each other in common pairs; strings made of such pairs
-need a higher entropy.
+need a higher entropy. Addresses and file paths are judged part by part, and names made of words and
+numbers are none.
 """
 
 from __future__ import annotations
@@ -45,6 +46,27 @@ def reads_like_words(text: str) -> bool:
     return sum(pair in _PAIRS for pair in pairs) >= WORDLIKE * len(pairs)
 
 
+def is_name(text: str) -> bool:
+    """Whether a text is words and numbers joined by hyphens or underscores, as in the addresses of stories."""
+    pieces = [p for p in re.split("[-_]+", text) if p]
+    return len(pieces) > 1 and all(p.isdigit() or p.isalpha() and (len(p) < 4 or reads_like_words(p)) for p in pieces)
+
+
+def parts_of(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The parts between slashes of an address or a path; any other string is one part.
+
+    In a path most pieces read like words. Random strings may hold a slash too, but theirs don't.
+    """
+    found = text[start:end]
+    if "/" not in found:
+        return [(start, end)]
+    pieces = [p for p in re.split("[/_+-]+", found) if len(p) > 2 and not p.isdigit()]
+    words = sum(p.isalpha() and reads_like_words(p) for p in pieces)
+    if 2 * words <= len(pieces) and "://" not in text[max(0, start - 300) : start].rpartition(" ")[2]:
+        return [(start, end)]
+    return [(start + m.start(), start + m.end()) for m in re.finditer("[^/]+", found)]
+
+
 @dataclass(frozen=True)
 class EntropyRules:
     """Window length in characters, bits a character for each class, and what is never a secret.
@@ -115,10 +137,14 @@ def find_secrets(text: str, rules: EntropyRules = EntropyRules()) -> list[tuple[
     for m in _CANDIDATE.finditer(text):
         if any(re.search(pattern, m[0]) for pattern in rules.allow):
             continue
-        for start, end in random_runs(m[0], rules.window, rules.threshold(m[0])):
-            start, end = start + m.start(), end + m.start()
-            if not any(a <= start and end <= b for _, a, b in shapes):
-                found.append(("entropy", start, end))
+        for begin, stop in parts_of(text, *m.span()):
+            part = text[begin:stop]
+            if len(part) < rules.window or is_name(part):
+                continue
+            for start, end in random_runs(part, rules.window, rules.threshold(part)):
+                start, end = start + begin, end + begin
+                if not any(a <= start and end <= b for _, a, b in shapes):
+                    found.append(("entropy", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
