@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.measures import pct
-from feedlens.operators import classify, rollups
+from feedlens.operators import classify, rollups, training
 from feedlens.plans.warehouse import warehouse
-from feedlens.session import scratch_path
+from feedlens.session import materialize, scratch_path
 from feedlens.sources.store import ParquetStore
 from feedlens.sources.tables import read_table
 
@@ -66,6 +66,20 @@ def scorer_agreement(spark: SparkSession, root: str) -> DataFrame:
     return agg.select("date", "articles", "agree", pct(F.col("agree"), F.col("articles")).alias("agree_pct"))
 
 
+def replace_weights(store: ParquetStore, articles: DataFrame, labels: DataFrame) -> DataFrame:
+    """Fit the classifier to the verdicts, put its weights in place of the store's ``predictor_weights``, and return the fit."""
+    fitted = materialize(training.fit_weights(training.labelled_tokens(articles, labels)), "fitted-weights")
+    store.replace("predictor_weights", training.predictor_weights(fitted))
+    return fitted
+
+
+def train_article_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each word speaks for a positive verdict (above 1) or a negative one, by the editors' labels."""
+    store = ParquetStore(spark, scratch_path(spark, "weights"))
+    fitted = replace_weights(store, warehouse(spark, root, scored=False).articles, read_table(spark, root, "editor_labels"))
+    return fitted.select("token", "examples", F.exp("weight").alias("odds_ratio"))
+
+
 def score_with_pretrained_model(spark: SparkSession, root: str) -> DataFrame:
     """Predictions of the exported transformer in ``sentiment_model`` for every article's whole text.
 

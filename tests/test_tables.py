@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.plans import ingest, refresh, warehouse
+from feedlens.plans import ingest, refresh, subjects, warehouse
 from feedlens.streaming import jobs as streams
 from feedlens.plans.sql import statements
 
@@ -47,6 +47,9 @@ JOBS = {
     "batched_refresh_recompute": refresh.batched_refresh_recompute,
     "batched_refresh_append_above": refresh.batched_refresh_append_above,
     "audit_report": refresh.audit_report,
+    "article_history": subjects.article_history,
+    "trending_phrases": subjects.trending_phrases,
+    "watchlist_alerts": subjects.watchlist_alerts,
 }
 
 
