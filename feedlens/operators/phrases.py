@@ -76,19 +76,19 @@ def occurrences(articles: DataFrame, phrases: DataFrame) -> DataFrame:
 def watchlist_hits(articles: DataFrame, watchlists: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One row for each watchlist and article that holds one of its phrases and no excluded one.
 
-    Phrases that are NULL or hold no token are ignored. Excluded phrases are looked up only for
-    articles that are hits otherwise, and only hits are scored.
+    Phrases that are NULL or hold no token are ignored. Articles are dealt out by key once, so what
+    is found in them is counted, judged and labelled where they are. The phrases are written first:
+    their size is then known, and tables of moderate size go to the articles instead of the
+    articles' tokens to them.
     """
-    listed = lambda column: watchlists.select("watch_id", F.explode(column).alias("p")).select("watch_id", F.array_join(tokens("p"), " ").alias("phrase")).where("phrase != ''").distinct()
-    wanted, excluded = listed("phrases"), listed("excluded")
-    keyed = articles.withColumn("article", F.coalesce("clean_id", F.lit("")))
-    found = materialize(occurrences(keyed, wanted.union(excluded).select("phrase").distinct()), "phrases-in-articles")
-    hits = found.join(wanted, "phrase").groupBy("watch_id", "article").agg(F.count("*").cast("int").alias("phrases_found"))
-    barred = hits.select("watch_id", "article").join(excluded, "watch_id").join(found, ["article", "phrase"], "left_semi")
-    hits = materialize(hits.join(barred, ["watch_id", "article"], "left_anti"), "watchlist-hits")
-    told = keyed.join(hits.select("article").distinct(), "article", "left_semi").select("article", "link", "source", "published_at", "title")
-    scored = title_sentiment(told, lexicon, "article")
-    return hits.join(scored, "article").select("watch_id", "link", "source", "published_at", "phrases_found", "title_sentiment_label")
+    listed = lambda column: watchlists.select("watch_id", F.explode(column).alias("p"), F.lit(column == "excluded").alias("bars")).select("watch_id", F.array_join(tokens("p"), " ").alias("phrase"), "bars").where("phrase != ''")
+    listed = materialize(listed("phrases").union(listed("excluded")).distinct(), "watched-phrases")
+    keyed = articles.withColumn("article", F.coalesce("clean_id", F.lit(""))).repartition("article")
+    found = occurrences(keyed, listed.select("phrase").distinct()).join(listed, "phrase")
+    hits = found.groupBy("article", "watch_id").agg(F.count_if(~F.col("bars")).cast("int").alias("phrases_found"), F.bool_or("bars").alias("barred"))
+    scored = title_sentiment(keyed.select("article", "link", "source", "published_at", "title"), lexicon, "article")
+    hits = hits.where("phrases_found > 0 and not barred").join(scored, "article")
+    return hits.select("watch_id", "link", "source", "published_at", "phrases_found", "title_sentiment_label")
 
 
 def store_alerts(store: ParquetStore, hits: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import numpy as np
 import pytest
 
 from feedlens.operators import classify, history, phrases, training
 from feedlens.plans import scoring
+from feedlens.session import materialize
 from feedlens.sources.store import ParquetStore
 
 ENTRY = "id string, link string, published_at timestamp, source string, summary_html string, title string, load_timestamp timestamp"
@@ -64,6 +66,16 @@ def test_watchlists_find_whole_phrases_and_alert_once(spark, lexicon, tmp_path):
     assert seen(phrases.store_alerts(store, hits)) == seen(phrases.store_alerts(store, hits)) == sorted(want, key=repr)
 
 
+def test_watchlists_are_matched_where_the_articles_are(spark, lexicon):
+    articles = spark.createDataFrame([("m1", "l1", "oil prices rise", None, "s", START)], "clean_id string, link string, title string, summary string, source string, published_at timestamp")
+    lists = spark.createDataFrame([(1, ["oil prices"], ["gas"])], "watch_id long, phrases array<string>, excluded array<string>")
+    hits = phrases.watchlist_hits(articles, lists, materialize(lexicon, "lexicon"))
+    hits.write.format("noop").mode("overwrite").save()
+    plan = hits._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    dealt = set(re.findall(r"Exchange hashpartitioning\((\w+)#.*?([A-Z_]{9,})", plan))
+    assert dealt == {("article", "REPARTITION_BY_COL"), ("phrase", "ENSURE_REQUIREMENTS")}  # neither tokens nor hits move
+
+
 def test_a_rising_phrase_leads_its_week(spark):
     weeks = [(0, "old news here")] * 8 + [(7, "old news here")] * 3 + [(7, "new thing. New thing")] * 5 + [(70, "new thing")]
     df = spark.createDataFrame([(START + dt.timedelta(days=d), t, None) for d, t in weeks], "published_at timestamp, title string, summary string")
