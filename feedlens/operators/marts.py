@@ -158,8 +158,11 @@ def article_events(
     )
 
 
-def article_features(events: DataFrame) -> DataFrame:
-    """Derived features of events: split word counts, engagement score, UTC publish hour."""
+def article_features(events: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Derived features of events: split word counts, engagement score, UTC publish hour.
+
+    ``carry`` keeps extra event columns at the end.
+    """
     tw = split_word_count(F.col("title"))
     sw = split_word_count(F.col("summary"))
     return events.select(
@@ -174,4 +177,5 @@ def article_features(events: DataFrame) -> DataFrame:
         sw.alias("summary_word_count"),
         engagement_score(tw, sw).alias("engagement_score"),
         F.hour("published_at").alias("published_hour"),
+        *(carry or []),
     )

@@ -99,11 +99,15 @@ class Scratch:
         self.spark = spark
         self.paths: list[str] = []
 
-    def materialize(self, df, name: str):
+    def materialize(self, df, name: str, by=None):
+        """A scan of ``df``, written once; with ``by``, rows that differ in that column are in different files."""
         path = scratch_path(self.spark, name)
-        df.write.parquet(path)
+        if by is None:
+            df.write.parquet(path)
+        else:
+            df.withColumn("_by", by).hint("rebalance", "_by").write.partitionBy("_by").parquet(path)
         self.paths.append(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(path).drop("_by")
 
     def __enter__(self) -> "Scratch":
         return self

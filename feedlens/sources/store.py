@@ -70,14 +70,16 @@ class ParquetStore:
             return self.spark.createDataFrame([], like.schema)
         return None
 
-    def replace(self, name: str, df: DataFrame, partition: Column | None = None) -> None:
+    def replace(self, name: str, df: DataFrame, partition: Column | None = None, dealt: bool = False) -> None:
         """Replace the table in full, also with content computed from itself.
 
+        ``dealt`` says that the rows come from files of one partition each, so they needn't be shuffled.
+
         The version before stays for those who still read it. Older ones that this store wrote are
         removed; of others, ``versions`` tells which are no longer current.
         """
         before, folder = self.versions(name), uuid.uuid4().hex
-        self._write_to(f"{self.root}/{name}/{folder}", df, partition, "errorifexists")
+        self._write_to(f"{self.root}/{name}/{folder}", df, partition, "errorifexists", dealt)
         version = f"{int(before[-1].partition('-')[0]) + 1 if before else 1:012}-{folder}"
         self._publish(name, version)
         for old in [v for v in before[:-1] if v in self._written]:
@@ -95,22 +97,22 @@ class ParquetStore:
         """Add rows as new files; stored files stay as they are."""
         self._write_by(rows, partition, name, "append")
 
-    def upsert(self, name: str, updates: DataFrame, key: str, date_col: str | None = None) -> None:
+    def upsert(self, name: str, updates: DataFrame, key: str, date_col: str | None = None, dealt: bool = False) -> None:
         """Matching keys are updated, new keys inserted, nothing deleted.
 
         With ``date_col`` the table is partitioned by that column's UTC date and only the
-        partitions holding updated rows are rewritten.
+        partitions holding updated rows are rewritten. ``dealt`` is that of ``replace``.
         """
         part = F.to_date(F.col(date_col)) if date_col else None
-        self.upsert_by(name, updates, key, part)
+        self.upsert_by(name, updates, key, part, dealt)
 
-    def upsert_by(self, name: str, updates: DataFrame, key: str, partition: Column | None) -> None:
+    def upsert_by(self, name: str, updates: DataFrame, key: str, partition: Column | None, dealt: bool = False) -> None:
         """Upsert into a table partitioned by ``partition`` (a column of the rows), rewriting
         only the partitions that receive updated rows. A key must always map to one partition.
         """
         stored = self.read(name)
         if stored is None:
-            self.replace(name, updates, partition)
+            self.replace(name, updates, partition, dealt)
             return
         if partition is None:
             self.replace(name, inc.upsert(stored, updates, key))
@@ -160,13 +162,14 @@ class ParquetStore:
             self._write_to(path, df, partition, mode)
 
     @staticmethod
-    def _write_to(path: str, df: DataFrame, partition: Column | None, mode: str) -> None:
+    def _write_to(path: str, df: DataFrame, partition: Column | None, mode: str, dealt: bool = False) -> None:
         if partition is None:
             df.write.mode(mode).parquet(path)
             return
         # Rebalancing on the partition column lets adaptive execution merge small days into few
         # files and split a hot day over several tasks.
-        writer = df.withColumn(PARTITION, partition).hint("rebalance", PARTITION).write.partitionBy(PARTITION)
+        df = df.withColumn(PARTITION, partition)
+        writer = (df if dealt else df.hint("rebalance", PARTITION)).write.partitionBy(PARTITION)
         if mode == "dynamic":
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         else:

@@ -29,6 +29,9 @@ MERGE_FILES = 500
 
 MODES = ("recompute", "append_above")
 
+# Columns of an event that its features lack or count in another way.
+EVENT_ONLY = ["link", "title_word_count", "summary_word_count"]
+
 
 def refresh_batch(
     store: ParquetStore, batch: DataFrame, lexicon: DataFrame, as_of=AS_OF, mode: str = "recompute", name: str | None = None
@@ -55,11 +58,11 @@ def _latest_copies(store: ParquetStore, entries: DataFrame, materialize) -> Data
     load_day = F.to_date("load_timestamp")
     own = materialize(art.latest_per_link(entries), "batch-copies")
     stored = store.read("link_copies")
-    copies = own
+    kept = own
     if stored is not None:
         links = own.select(F.col("link").alias("_l"))
         copies = own.unionByName(stored.join(links, stored["link"].eqNullSafe(links["_l"]), "left_semi"))
-    kept = materialize(art.latest_per_link(copies), "batch-kept")
+        kept = materialize(art.latest_per_link(copies), "batch-kept")
     store.append("link_copies", own, load_day)
     if store.data_files("link_copies") > MERGE_FILES:
         store.replace("link_copies", art.latest_per_link(store.read("link_copies")), load_day)
@@ -93,8 +96,7 @@ def _change_reports(store: ParquetStore, scored: DataFrame, materialize, name: s
 
 
 def _apply(store: ParquetStore, batch: DataFrame, lexicon: DataFrame, as_of, materialize, mode: str, name: str) -> None:
-    entries = materialize(flatten_entries(batch), "batch-entries")
-    kept = _latest_copies(store, entries, materialize)
+    kept = _latest_copies(store, flatten_entries(batch), materialize)
 
     changed = art.clean_kept(kept)
     fresh_sources = marts.dim_source(changed, as_of)
@@ -107,12 +109,11 @@ def _apply(store: ParquetStore, batch: DataFrame, lexicon: DataFrame, as_of, mat
     all_days = days if stored_days is None else stored_days.unionByName(days).distinct()
     store.replace("dim_date", all_days)
 
-    events = materialize(
-        marts.article_events(changed, store.read("dim_source"), store.read("dim_date")), "batch-events"
-    )
-    store.upsert("article_events", events, "event_id", "published_at")
-    features = marts.article_features(events)
+    events = marts.article_events(changed, store.read("dim_source"), store.read("dim_date"))
     if mode == "append_above":
+        events = materialize(events, "batch-events")
+        store.upsert("article_events", events, "event_id", "published_at")
+        features = marts.article_features(events)
         stored_features = store.read("article_features")
         if stored_features is not None:
             features = inc.new_keys(features, stored_features, "event_id")
@@ -127,10 +128,15 @@ def _apply(store: ParquetStore, batch: DataFrame, lexicon: DataFrame, as_of, mat
             scores = scores.where(F.to_date("published_at").cast("string") > mark)
         store.append_above("daily_sentiment", rollups.daily_sentiment(scores), "date", inc.DATE_FLOOR)
         return
-    store.upsert("article_features", features, "event_id", "published_at")
-    scored = materialize(sentiment.article_sentiment(features, lexicon), "batch-scores")
+    # Events, features and scores share their texts and days, so all three are written from one table by day.
+    features = marts.article_features(events.withColumn("event", F.struct(*EVENT_ONLY)), ["event"])
+    whole = materialize(sentiment.article_sentiment(features, lexicon), "batch-scores", F.to_date("published_at"))
+    scored = whole.drop("event")
+    events = whole.withColumns({c: F.col("event")[c] for c in EVENT_ONLY}).select(*marts.EVENT_COLUMNS)
+    store.upsert("article_events", events, "event_id", "published_at", True)
+    store.upsert("article_features", scored.select(*marts.FEATURE_COLUMNS), "event_id", "published_at", True)
     _change_reports(store, scored, materialize, name)
-    store.upsert("article_sentiment", scored, "event_id", "published_at")
+    store.upsert("article_sentiment", scored, "event_id", "published_at", True)
 
 
 def start_refresh(

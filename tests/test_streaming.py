@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import rollups
 from feedlens.plans import refresh
-from feedlens.session import scratch_path
+from feedlens.session import Scratch, scratch_path
 from feedlens.sources import queue
 from feedlens.sources.staging import staging_rows
 from feedlens.sources.store import ParquetStore
@@ -273,3 +273,20 @@ def test_all_reports_equal_a_rebuild_after_every_batch(spark, lexicon, monkeypat
     stream_refresh.refresh_batch(store, spark.createDataFrame(_labelled([("a", "good", "S", 1, 9)]), schema), lexicon)
     _reports_match(store)
     assert sorted(r.link or "" for r in store.read("link_copies").collect()) == ["", "", "a", "b", "c", "d", "e"]
+
+
+def test_a_first_batch_writes_its_texts_twice_before_they_are_stored(spark, monkeypatch):
+    texts, write = [], Scratch.materialize
+
+    def noted(self, df, name, *by):
+        texts.extend([name] if "title" in df.columns else [])
+        return write(self, df, name, *by)
+
+    monkeypatch.setattr(Scratch, "materialize", noted)
+    store = ParquetStore(spark, scratch_path(spark, "store"))
+    lexicon = spark.createDataFrame([("good", 0.7, None)], "word string, polarity double, intensity double")
+    batch = spark.createDataFrame(_labelled([("a", "good", "S", 1, 9), ("b", "so", "S", 2, 9), ("c", "so", None, 2, 9)]), "id string, rss_entry string, load_timestamp timestamp")
+    stream_refresh.refresh_batch(store, batch, lexicon)
+    assert texts == ["batch-copies", "batch-scores"]
+    for table in ("article_events", "article_features", "article_sentiment"):
+        assert store.read(table).count() == 3 and store.data_files(table) == 2  # a file for each day
