@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -157,27 +158,40 @@ class OnnxTextClassifier:
 
     A text longer than ``max_length`` tokens is read in overlapping windows. The model's logits are
     turned into probabilities, averaged over a text's windows by their tokens, and each text gets
-    the most probable label with its probability.
+    the most probable label with its probability. Windows of like length go through the model
+    together, so that few of the tokens it reads are padding.
     ``labels`` names the model's output classes in order.
     """
 
+    #: Texts that one call takes.
+    batch_size = 1024
+    #: Tokens, padding included, that the model reads at once.
+    run_tokens = 4096
+
     def __init__(self, session, tokenizer, labels=("NEGATIVE", "POSITIVE"), max_length: int = 512, pad_id: int = 0):
         self.session = session
         self.tokenizer = tokenizer
         self.labels = list(labels)
         tokenizer.enable_truncation(max_length, stride=max_length // 8)
-        tokenizer.enable_padding(pad_id=pad_id)
+        tokenizer.no_padding()
+        self.pad_id = pad_id
         self.inputs = {i.name for i in session.get_inputs()}
 
     @classmethod
     def load(cls, files: dict[str, bytes]):
-        """The model of the files ``model.onnx``, ``tokenizer.json`` and ``config.json``."""
+        """The model of the files ``model.onnx``, ``tokenizer.json`` and ``config.json``.
+
+        It uses one thread, since Spark runs a task on every core.
+        """
         import onnxruntime
         from tokenizers import Tokenizer
 
         config = json.loads(files["config.json"])
         labels = [config["id2label"][str(i)] for i in range(len(config["id2label"]))]
-        session = onnxruntime.InferenceSession(files["model.onnx"], providers=["CPUExecutionProvider"])
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = options.inter_op_num_threads = 1
+        session = onnxruntime.InferenceSession(files["model.onnx"], options, providers=["CPUExecutionProvider"])
         tokenizer = Tokenizer.from_str(files["tokenizer.json"].decode())
         return cls(session, tokenizer, labels, config["max_position_embeddings"], config["pad_token_id"])
 
@@ -185,19 +199,28 @@ class OnnxTextClassifier:
         windows = [[e, *e.overflowing] for e in self.tokenizer.encode_batch([t or "" for t in texts])]
         owner = np.repeat(np.arange(len(texts)), [len(w) for w in windows])
         encoded = [e for w in windows for e in w]
+        sizes = np.array([len(e.ids) for e in encoded])
+        probs = np.zeros((len(texts), len(self.labels)))
+        order = np.argsort(-sizes, kind="stable")
+        while len(order):
+            width = max(int(sizes[order[0]]), 1)
+            some, order = np.split(order, [max(self.run_tokens // width, 1)])
+            np.add.at(probs, owner[some], sizes[some, None] * self._probabilities([encoded[i] for i in some], width))
+        probs /= probs.sum(axis=1, keepdims=True)
+        best = probs.argmax(axis=1)
+        return [(self.labels[i], float(probs[row, i])) for row, i in enumerate(best)]
+
+    def _probabilities(self, windows: list, width: int) -> np.ndarray:
+        """Each label's probability for some windows, padded to ``width`` tokens."""
+        padded = lambda rows, pad: np.array([row + [pad] * (width - len(row)) for row in rows], dtype=np.int64)
         feeds = {
-            "input_ids": np.array([e.ids for e in encoded], dtype=np.int64),
-            "attention_mask": np.array([e.attention_mask for e in encoded], dtype=np.int64),
-            "token_type_ids": np.array([e.type_ids for e in encoded], dtype=np.int64),
+            "input_ids": padded([e.ids for e in windows], self.pad_id),
+            "attention_mask": padded([e.attention_mask for e in windows], 0),
+            "token_type_ids": padded([e.type_ids for e in windows], 0),
         }
         logits = self.session.run(None, {k: v for k, v in feeds.items() if k in self.inputs})[0]
         shifted = np.exp(logits - logits.max(axis=1, keepdims=True))
-        weight = feeds["attention_mask"].sum(axis=1, keepdims=True)
-        probs = np.zeros((len(texts), logits.shape[1]))
-        np.add.at(probs, owner, weight * shifted / shifted.sum(axis=1, keepdims=True))
-        probs /= probs.sum(axis=1, keepdims=True)
-        best = probs.argmax(axis=1)
-        return [(self.labels[i], float(probs[row, i])) for row, i in enumerate(best)]
+        return shifted / shifted.sum(axis=1, keepdims=True)
 
 
 def onnx_factory(files: dict[str, bytes]):

@@ -79,6 +79,21 @@ def test_onnx_classifier_maps_logits_to_labels():
     assert l2 == "POSITIVE" and p2 == pytest.approx(1 / (1 + math.exp(-2)))
 
 
+def test_a_long_text_does_not_pad_short_ones(monkeypatch):
+    from tokenizers import Tokenizer
+    from tokenizers.models import WordLevel
+    from tokenizers.pre_tokenizers import Whitespace
+
+    read, run = [], _StubSession.run
+    monkeypatch.setattr(_StubSession, "run", lambda self, outputs, feeds: read.append(feeds["input_ids"].size) or run(self, outputs, feeds))
+    tok = Tokenizer(WordLevel({"[UNK]": 0, "[PAD]": 1, "good": 2}, unk_token="[UNK]"))
+    tok.pre_tokenizer = Whitespace()
+    model = classify.OnnxTextClassifier(_StubSession(), tok, max_length=512)
+    texts = ["good " * (500 if i == 50 else 2) for i in range(100)]
+    assert [label for label, _ in model.predict(texts)] == ["POSITIVE" if i == 50 else "NEGATIVE" for i in range(100)]
+    assert sum(read) < 10_000 and max(read) <= model.run_tokens
+
+
 def test_exported_model_reads_texts_beyond_its_window(spark, sf0001):
     files = {r.file_name: bytes(r.content) for r in spark.read.parquet(f"{sf0001}/sentiment_model.parquet").collect()}
     model = classify.onnx_factory(files)()
