@@ -106,3 +106,11 @@ def test_fitted_weights_are_the_minimum(spark, verdicts, tmp_path):
         model = classify.bag_of_words_factory(store.read("predictor_weights"))()
         (label, sure), total = model.predict(["up up down"])[0], got[classify.BIAS_TOKEN].weight + 2 * got["up"].weight + got["down"].weight
         assert label == ("POSITIVE" if total > 0 else "NEGATIVE") and sure == pytest.approx(1 / (1 + np.exp(-abs(total))))
+
+
+def test_the_fit_has_one_partition_for_each_core(spark, monkeypatch):
+    parts, fit = [], training.LogisticRegression.fit
+    monkeypatch.setattr(training.LogisticRegression, "fit", lambda self, df: parts.append(df.rdd.getNumPartitions()) or fit(self, df))
+    examples = spark.createDataFrame([(float(i % 2), [classify.BIAS_TOKEN, f"w{i % 3}"]) for i in range(64)], "good double, tokens array<string>")
+    assert training.fit_weights(examples.repartition(64)).count() == 4
+    assert parts[0] <= spark.sparkContext.defaultParallelism
