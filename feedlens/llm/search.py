@@ -46,7 +46,7 @@ class Blocks:
     def __init__(self, segment: Segment, docs: np.ndarray):
         cluster = np.zeros(len(docs), np.int64)
         if len(docs) > BLOCK:
-            sketch = segment.sketches(docs)
+            sketch = segment.sketches[docs]
             centres = sketch[:: BLOCK]
             for k in range(0, len(docs), 1024):
                 cluster[k : k + 1024] = np.argmax(sketch[k : k + 1024] @ centres.T, axis=1)
@@ -56,7 +56,7 @@ class Blocks:
         block = np.repeat(np.arange(len(self.starts)), np.diff(np.append(self.starts, len(docs))))
         at, sizes = segment.entries(self.docs)
         key = np.repeat(block, sizes) * segment.n_terms + segment.terms[at]
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         key = key[order]
         first = np.flatnonzero(np.diff(key, prepend=-1))
         self.most = np.maximum.reduceat(segment.parts[at][order], first)
@@ -91,15 +91,13 @@ class Segment:
         return np.repeat(self.begins[docs] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
 
     @cached_property
-    def axes(self) -> np.ndarray:
-        return np.random.default_rng(5).standard_normal((self.n_terms, SKETCH), np.float32)
-
-    def sketches(self, docs: np.ndarray) -> np.ndarray:
-        """Random projections of unit length; similar documents have similar ones."""
-        out = np.empty((len(docs), SKETCH), np.float32)
-        for k in range(0, len(docs), 1024):
-            at, sizes = self.entries(docs[k : k + 1024])
-            out[k : k + 1024] = np.add.reduceat(self.axes[self.terms[at]] * self.parts[at, None].astype(np.float32), np.cumsum(sizes) - sizes)
+    def sketches(self) -> np.ndarray:
+        """A random projection of unit length for each document; similar documents have similar ones."""
+        axes = np.random.default_rng(5).standard_normal((self.n_terms, SKETCH), np.float32)
+        out = np.empty((len(self.ids), SKETCH), np.float32)
+        for k in range(0, len(out), 1024):
+            at, sizes = self.entries(np.arange(k, min(k + 1024, len(out))))
+            out[k : k + 1024] = np.add.reduceat(axes[self.terms[at]] * self.parts[at, None].astype(np.float32), np.cumsum(sizes) - sizes)
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
     def search(self, query: np.ndarray, own: np.ndarray, best: tuple[np.ndarray, np.ndarray], top: int) -> tuple[np.ndarray, np.ndarray]:

@@ -63,3 +63,12 @@ def test_blocks_hold_similar_documents_and_are_skipped_only_below_their_bound():
     for least in (500, 1500, 3000):
         reached = blocks.reaching(query, least)
         assert set(np.flatnonzero(scores >= least)) <= set(reached) and (least < 3000 or len(reached) < 200)
+
+
+def test_a_document_is_projected_once_for_all_lists(monkeypatch):
+    looked_up, entries = [], search.Segment.entries
+    monkeypatch.setattr(search.Segment, "entries", lambda self, docs: looked_up.append(len(docs)) or entries(self, docs))
+    segment = search.Segment(np.arange(200), np.full(200, 3), np.tile([0, 1, 2], 200), np.arange(1, 601), 3)
+    for term in range(3):
+        search.Blocks(segment, segment.owners[segment.lists[term] : segment.lists[term + 1]])
+    assert sum(looked_up) == 200 + 3 * 200  # the projection, and the summaries of each list
