@@ -114,3 +114,15 @@ def test_the_fit_has_one_partition_for_each_core(spark, monkeypatch):
     examples = spark.createDataFrame([(float(i % 2), [classify.BIAS_TOKEN, f"w{i % 3}"]) for i in range(64)], "good double, tokens array<string>")
     assert training.fit_weights(examples.repartition(64)).count() == 4
     assert parts[0] <= spark.sparkContext.defaultParallelism
+
+
+def test_rare_words_need_no_more_steps(spark):
+    rng = random.Random(8)
+    examples = [(float(rng.random() < 0.5), [classify.BIAS_TOKEN, *rng.choices(["up", "down", "flat"], k=4), f"once{i}", f"twice{i // 2}"]) for i in range(2000)]
+    examples = spark.createDataFrame(examples, "good double, tokens array<string>")
+    spark.sparkContext.setJobGroup("rare-words", "a fit with many rare words")
+    try:
+        assert training.fit_weights(examples).count() == 3004
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("rare-words")) < 50
